@@ -1,0 +1,42 @@
+"""Join helpers: dimension lookups that broadcast only below a proven size.
+
+A dimension (catalog, labels, vocabulary) grows with the data, so it is
+broadcast only after counting the rows of a superset of it; above the limit
+the join stays a shuffle join, where adaptive execution splits partitions of
+hot keys (for example one creative that takes a tenth of all clicks).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS_CONF = "clicklens.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def fits_broadcast(bound: DataFrame, limit: int | None = None) -> bool:
+    """True when ``bound`` (a table at least as large as the side to broadcast) is small."""
+    limit = broadcast_limit(bound) if limit is None else limit
+    return bound.limit(limit + 1).count() <= limit
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    on,
+    how: str = "left",
+    size_bound: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``facts`` to dimension ``dim``; broadcast ``dim`` when its bound is small.
+
+    ``size_bound`` is a cheap table with at least as many rows as ``dim`` (such as
+    the raw listings ``dim`` was deduplicated from); it defaults to ``dim``.
+    """
+    small = fits_broadcast(size_bound if size_bound is not None else dim)
+    return facts.join(F.broadcast(dim) if small else dim, on, how)
