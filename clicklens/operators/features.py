@@ -160,7 +160,7 @@ def item_flags(rows: DataFrame, items: dict[str, list[int]], key: str = "user_id
     grid = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).cast("long").alias("item"))
                      for c, ids in items.items() for i in ids])
     out = sets.select(key, *[f"_set_{c}" for c, ids in items.items() if ids], F.explode(grid).alias("kv"))
-    flag = F.lit(0)
+    flag = F.lit(False)
     for c, ids in items.items():
         if ids:
             flag = F.when(F.col("kv.column_name") == c, F.array_contains(F.col(f"_set_{c}"), F.col("kv.item"))).otherwise(flag)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.operators import features as feat
+from clicklens.operators import ranking
+from clicklens.operators.joins import lookup_join
 from clicklens.plans import common
 from clicklens.sources.store import store
 
@@ -18,3 +20,40 @@ def user_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every clicking user's behavioural statistics and store them keyed by user."""
     return store(spark, user_features_frame(spark, data_dir), "user_feature_table")
+
+
+def _labelled_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = common.inputs(spark, data_dir)
+    return common.labelled_clicks_with_attributes(inp)
+
+
+def top_items_per_class(spark: SparkSession, data_dir: str, label: str = "age", item: str = "advertiser_id",
+                        k: int = 10) -> DataFrame:
+    """For each class, the k items clicked by the most distinct labelled users."""
+    return ranking.top_items_per_group(_labelled_attribute_rows(spark, data_dir), label, item, k)
+
+
+def distinctive_items(spark: SparkSession, data_dir: str, label: str = "age", item: str = "advertiser_id",
+                      k: int = 10, threshold: int = 10) -> DataFrame:
+    """Items in the top-k lists of fewer than ``threshold`` classes (kept) or of more."""
+    return ranking.distinctive_items(_labelled_attribute_rows(spark, data_dir), label, item, k, threshold)
+
+
+def distinctive_item_lists(rows: DataFrame, label: str = "age", columns=("advertiser_id", "industry"),
+                           k: int = 10, threshold: int = 10) -> dict[str, list[int]]:
+    """Kept distinctive items per column; at most classes x k items each, so they are collected."""
+    out = {}
+    for c in columns:
+        kept = ranking.distinctive_items(rows, label, c, k, threshold).filter("kept")
+        out[c] = sorted(r["item"] for r in kept.select("item").collect())
+    return out
+
+
+def distinctive_item_flags(spark: SparkSession, data_dir: str, label: str = "age",
+                           columns=("advertiser_id", "industry")) -> DataFrame:
+    """Per user (labelled or not), a 0/1 flag for every kept distinctive advertiser and industry."""
+    inp = common.inputs(spark, data_dir)
+    rows = common.clicks_with_attributes(inp)
+    labelled_rows = lookup_join(rows, common.labels(inp), "user_id", "inner", size_bound=inp.labels)
+    items = distinctive_item_lists(labelled_rows, label, columns)
+    return feat.item_flags(rows, items)

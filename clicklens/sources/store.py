@@ -80,3 +80,15 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> D
 
 def read_stored(spark: SparkSession, name: str) -> DataFrame | None:
     return read_if_present(spark, table_location(spark, name))
+
+
+def dataset_tag(data_dir: str) -> str:
+    """A short stable name for an input folder, to keep artifacts of different inputs apart."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the table at ``path`` (one atomic job commit)."""
+    df.write.mode("append").parquet(path)
