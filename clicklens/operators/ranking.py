@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import hash_bits
-from clicklens.operators.joins import lookup_join
 
 HASH_BUCKETS = 1024
 
@@ -38,7 +37,8 @@ def ordered_index(
     counts = df.groupBy(*group_cols, *bucket_cols).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     running = Window.partitionBy(*group_cols).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0))).drop("_bucket_rows")
-    keyed = lookup_join(df, offsets, group_cols + bucket_cols, "inner")
+    # One offset row per bucket: adaptive execution broadcasts it when it is small.
+    keyed = df.join(offsets, group_cols + bucket_cols, "inner")
     inside = Window.partitionBy(*group_cols, *bucket_cols).orderBy(*within_order)
     return keyed.withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast("long")).drop("_offset")
 
