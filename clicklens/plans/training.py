@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.operators import ranking
+from clicklens.functions.columns import argmax_1based
+from clicklens.operators import ensemble, models, ranking
+from clicklens.operators import features as feat
 from clicklens.plans import common
-from clicklens.sources.store import append_table, dataset_tag, read_if_present, table_location
+from clicklens.sources.store import append_table, dataset_tag, read_if_present, store, table_location
 
 
 def fold_location(spark: SparkSession, data_dir: str, k: int, seed: int) -> str:
@@ -47,3 +49,74 @@ def epoch_batches(spark: SparkSession, data_dir: str, epochs: int = 3, size: int
     inp = common.inputs(spark, data_dir)
     users = common.labels(inp).select("user_id")
     return ranking.epoch_batches(users, epochs, size, seed, drop_last)
+
+
+def model_location(spark: SparkSession, data_dir: str) -> str:
+    return table_location(spark, f"models/{dataset_tag(data_dir)}")
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clicking user: behavioural features and the bag of clicked ad tokens."""
+    inp = common.inputs(spark, data_dir)
+    rows = common.clicks_with_attributes(inp)
+    return models.user_model_inputs(rows, feat.user_features(rows))
+
+
+def cross_validated_probabilities(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Out-of-fold age and gender probabilities of every labelled user; each fold's model is saved."""
+    inp = common.inputs(spark, data_dir)
+    labelled = common.labels(inp)
+    folds = fold_table(spark, data_dir, k, seed)
+    oof = models.cross_validate(model_inputs(spark, data_dir), labelled, folds, model_location(spark, data_dir))
+    return store(spark, oof, f"oof_probabilities/{dataset_tag(data_dir)}")
+
+
+def _saved_folds(spark: SparkSession, data_dir: str, k: int) -> list[int]:
+    root = model_location(spark, data_dir)
+    present = all(read_if_present(spark, f"{root}/{t}/fold={f}/metadata", "text") is not None
+                  for t in models.TARGETS for f in range(k))
+    if not present:
+        cross_validated_probabilities(spark, data_dir, k)
+    return list(range(k))
+
+
+def score_unlabelled_users(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Probabilities of every unlabelled clicking user from each saved fold model (trained if missing)."""
+    inp = common.inputs(spark, data_dir)
+    folds = _saved_folds(spark, data_dir, k)
+    unlabelled = model_inputs(spark, data_dir).join(common.labels(inp).select("user_id"), "user_id", "left_anti")
+    scores = models.score_with_saved(unlabelled, model_location(spark, data_dir), folds)
+    return store(spark, scores, f"test_probabilities/{dataset_tag(data_dir)}")
+
+
+def audience_prediction_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Raw clicks, catalog and labels to an age band and gender for every clicking user.
+
+    Writes out-of-fold and per-fold test probabilities, reports out-of-fold
+    accuracy per target and their sum, and writes the prediction CSV.
+    Labelled users get their out-of-fold prediction, the others the argmax of
+    their fold-averaged probabilities.
+    """
+    tag = dataset_tag(data_dir)
+    oof = cross_validated_probabilities(spark, data_dir, k)
+    test = score_unlabelled_users(spark, data_dir, k)
+    inp = common.inputs(spark, data_dir)
+    labelled = common.labels(inp)
+    valid = oof.withColumn("model", F.lit("clicklens")).withColumn("split", F.lit("valid"))
+    report = ensemble.accuracy_report(ensemble.validation_rows(valid, labelled))
+    store(spark, report, f"oof_accuracy/{tag}")
+    test_avg = ensemble.average_folds(test.withColumn("model", F.lit("clicklens")), k)
+    oof_pred = oof.withColumn("_p", argmax_1based("prob")).groupBy("user_id").agg(
+        F.max(F.when(F.col("target") == "age", F.col("_p"))).alias("predicted_age"),
+        F.max(F.when(F.col("target") == "gender", F.col("_p"))).alias("predicted_gender"),
+        F.first("fold").alias("fold"),
+    ).withColumn("is_labelled", F.lit(True))
+    test_pred = ensemble.predict_labels(test_avg).withColumn("fold", F.lit(None).cast("int")).withColumn(
+        "is_labelled", F.lit(False))
+    out = oof_pred.unionByName(test_pred).select(
+        "user_id", F.col("predicted_age").cast("int"), F.col("predicted_gender").cast("int"),
+        F.col("fold").cast("int"), "is_labelled")
+    stored = store(spark, out, f"audience_predictions/{tag}")
+    stored.select("user_id", "predicted_age", "predicted_gender").write.mode("overwrite").option(
+        "header", True).csv(table_location(spark, f"predictions/{tag}_clicklens.csv"))
+    return stored
