@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.columns import argmax_1based
 from clicklens.operators import ensemble, models, ranking
-from clicklens.operators import features as feat
 from clicklens.plans import common
 from clicklens.sources.store import append_table, dataset_tag, read_if_present, store, table_location
 
@@ -56,10 +55,9 @@ def model_location(spark: SparkSession, data_dir: str) -> str:
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per clicking user: behavioural features and the bag of clicked ad tokens."""
+    """Per clicking user: the bag of distinct ad tokens they clicked."""
     inp = common.inputs(spark, data_dir)
-    rows = common.clicks_with_attributes(inp)
-    return models.user_model_inputs(rows, feat.user_features(rows))
+    return models.user_model_inputs(common.clicks_with_attributes(inp))
 
 
 def cross_validated_probabilities(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
