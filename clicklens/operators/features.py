@@ -166,3 +166,20 @@ def item_flags(rows: DataFrame, items: dict[str, list[int]], key: str = "user_id
             flag = F.when(F.col("kv.column_name") == c, F.array_contains(F.col(f"_set_{c}"), F.col("kv.item"))).otherwise(flag)
     return out.select(key, F.col("kv.column_name").alias("column_name"), F.col("kv.item").alias("item"),
                       flag.cast("int").alias("flag"))
+
+
+def item_flag_columns(rows: DataFrame, items: dict[str, list[int]], key: str = "user_id") -> DataFrame:
+    """Wide form of :func:`item_flags`: one 0/1 column ``<column>_<item>`` per flagged item.
+
+    One aggregate per key; the item lists are bounded (classes x k per column),
+    so the number of output columns does not grow with the data.
+    """
+    flags = [
+        F.max((F.col(c).cast("long") == F.lit(i)).cast("int")).alias(f"{c}_{i}")
+        for c, ids in items.items()
+        for i in ids
+    ]
+    if not flags:
+        return rows.select(key).distinct()
+    out = rows.groupBy(key).agg(*flags)
+    return out.fillna(0, subset=[f"{c}_{i}" for c, ids in items.items() for i in ids])

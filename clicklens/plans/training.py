@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.columns import argmax_1based
 from clicklens.operators import ensemble, models, ranking
+from clicklens.operators import features as feat
+from clicklens.operators import sequences as seq
 from clicklens.plans import common
 from clicklens.sources.store import append_table, dataset_tag, read_if_present, store, table_location
 
@@ -50,6 +52,41 @@ def epoch_batches(spark: SparkSession, data_dir: str, epochs: int = 3, size: int
     return ranking.epoch_batches(users, epochs, size, seed, drop_last)
 
 
+def model_input_table(spark: SparkSession, data_dir: str, n: int = 80, k: int = 5, seed: int = 42) -> DataFrame:
+    """One row per clicking user with everything a sequence classifier trains on, stored.
+
+    Columns: the user's last ``n`` clicks as padded vocabulary ids per ad field
+    and their length, the attention mask, validity mask and pooling offset, the
+    click probabilities, the behavioural statistics plus one 0/1 flag per
+    distinctive advertiser and industry, and the label columns (age, gender, y,
+    fold; null for users without a valid label) with ``is_labelled``.
+    Every part is an aggregate keyed by user, joined on ``user_id``.
+    """
+    from clicklens.plans import features as feature_plans
+    from clicklens.plans import sequences as sequence_plans
+
+    inp = common.inputs(spark, data_dir)
+    rows = common.clicks_with_attributes(inp)
+    labelled = common.labels(inp)
+    labelled_rows = rows.join(labelled.select("user_id", "age"), "user_id", "inner")
+    items = feature_plans.distinctive_item_lists(labelled_rows, "age")
+    stats = feat.user_features(rows).join(feat.item_flag_columns(rows, items), "user_id", "left")
+    tokens = sequence_plans.token_sequence_corpus(spark, data_dir, n).drop("click_times", "time")
+    matched = common.matched_log(inp)
+    masks = seq.attention_masks(matched, n).drop("length")
+    probs = seq.click_probabilities(matched, n).drop("length")
+    folds = fold_table(spark, data_dir, k, seed).select("user_id", "fold")
+    table = (
+        stats.join(tokens, "user_id", "left")
+        .join(masks, "user_id", "left")
+        .join(probs, "user_id", "left")
+        .join(labelled.select("user_id", "age", "gender", "y"), "user_id", "left")
+        .join(folds, "user_id", "left")
+        .withColumn("is_labelled", F.col("y").isNotNull())
+    )
+    return store(spark, table, f"model_input_table/{dataset_tag(data_dir)}")
+
+
 def model_location(spark: SparkSession, data_dir: str) -> str:
     return table_location(spark, f"models/{dataset_tag(data_dir)}")
 
