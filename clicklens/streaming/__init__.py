@@ -1,2 +1 @@
-"""Structured Streaming jobs over the click log: deduplicating ingest, keyed
-daily-activity upserts and incremental feature refresh."""
+"""Streaming jobs: the click log read as it arrives, merged into keyed tables."""
