@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.columns import argmax_1based
 from clicklens.operators import ensemble
+from clicklens.operators.models import run_parallel
 from clicklens.plans import common
 from clicklens.sources.store import dataset_tag, table_location
 
@@ -106,13 +107,12 @@ def stack_models(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataF
         test = features(averaged, ["user_id"])
         lr = LogisticRegression(family="multinomial", regParam=reg, maxIter=30, labelCol="label0")
         folds = sorted(r[0] for r in train.select("fold").distinct().collect())
-        parts = []
-        for f in folds:
-            model = lr.fit(train.filter(F.col("fold") != f))
-            parts.append(model.transform(train.filter(F.col("fold") == f)).select(
-                "user_id", F.lit("valid").alias("split"), "probability"))
-        full = lr.fit(train)
-        parts.append(full.transform(test).select("user_id", F.lit("test").alias("split"), "probability"))
+        # The per-fold fits and the full fit are independent; run them side by side.
+        subsets = [train.filter(F.col("fold") != f) for f in folds] + [train]
+        fitted = run_parallel([(lambda d=d: lr.fit(d)) for d in subsets])
+        parts = [m.transform(train.filter(F.col("fold") == f)).select(
+            "user_id", F.lit("valid").alias("split"), "probability") for f, m in zip(folds, fitted)]
+        parts.append(fitted[-1].transform(test).select("user_id", F.lit("test").alias("split"), "probability"))
         scored = parts[0]
         for p in parts[1:]:
             scored = scored.unionByName(p)

@@ -97,29 +97,33 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.user_model_inputs(common.clicks_with_attributes(inp))
 
 
-def cross_validated_probabilities(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+def cross_validated_probabilities(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
+                                  inputs: DataFrame | None = None) -> DataFrame:
     """Out-of-fold age and gender probabilities of every labelled user; each fold's model is saved."""
     inp = common.inputs(spark, data_dir)
     labelled = common.labels(inp)
     folds = fold_table(spark, data_dir, k, seed)
-    oof = models.cross_validate(model_inputs(spark, data_dir), labelled, folds, model_location(spark, data_dir))
+    inputs = model_inputs(spark, data_dir) if inputs is None else inputs
+    oof = models.cross_validate(inputs, labelled, folds, model_location(spark, data_dir))
     return store(spark, oof, f"oof_probabilities/{dataset_tag(data_dir)}")
 
 
-def _saved_folds(spark: SparkSession, data_dir: str, k: int) -> list[int]:
+def _saved_folds(spark: SparkSession, data_dir: str, k: int, inputs: DataFrame | None = None) -> list[int]:
     root = model_location(spark, data_dir)
     present = all(read_if_present(spark, f"{root}/{t}/fold={f}/metadata", "text") is not None
                   for t in models.TARGETS for f in range(k))
     if not present:
-        cross_validated_probabilities(spark, data_dir, k)
+        cross_validated_probabilities(spark, data_dir, k, inputs=inputs)
     return list(range(k))
 
 
-def score_unlabelled_users(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def score_unlabelled_users(spark: SparkSession, data_dir: str, k: int = 5,
+                           inputs: DataFrame | None = None) -> DataFrame:
     """Probabilities of every unlabelled clicking user from each saved fold model (trained if missing)."""
     inp = common.inputs(spark, data_dir)
-    folds = _saved_folds(spark, data_dir, k)
-    unlabelled = model_inputs(spark, data_dir).join(common.labels(inp).select("user_id"), "user_id", "left_anti")
+    inputs = model_inputs(spark, data_dir) if inputs is None else inputs
+    folds = _saved_folds(spark, data_dir, k, inputs)
+    unlabelled = inputs.join(common.labels(inp).select("user_id"), "user_id", "left_anti")
     scores = models.score_with_saved(unlabelled, model_location(spark, data_dir), folds)
     return store(spark, scores, f"test_probabilities/{dataset_tag(data_dir)}")
 
@@ -133,8 +137,10 @@ def audience_prediction_job(spark: SparkSession, data_dir: str, k: int = 5) -> D
     their fold-averaged probabilities.
     """
     tag = dataset_tag(data_dir)
-    oof = cross_validated_probabilities(spark, data_dir, k)
-    test = score_unlabelled_users(spark, data_dir, k)
+    # Token bags of every clicking user, built once for training and scoring.
+    inputs = store(spark, model_inputs(spark, data_dir), f"model_inputs/{tag}")
+    oof = cross_validated_probabilities(spark, data_dir, k, inputs=inputs)
+    test = score_unlabelled_users(spark, data_dir, k, inputs=inputs)
     inp = common.inputs(spark, data_dir)
     labelled = common.labels(inp)
     valid = oof.withColumn("model", F.lit("clicklens")).withColumn("split", F.lit("valid"))
