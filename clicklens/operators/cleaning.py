@@ -50,12 +50,14 @@ def append_logs(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def merged_clicks(clicks: DataFrame, by_user: bool = True) -> DataFrame:
+def merged_clicks(clicks: DataFrame, by_user: bool = False) -> DataFrame:
     """Distinct click contents over every release (null equals null).
 
-    With ``by_user`` the rows are first hash-partitioned on ``user_id``; the
-    deduplication then needs no second shuffle, and every later per-user
-    aggregate or window reuses the same partitioning.
+    The deduplication shuffles on the whole row content, after a map-side
+    partial dedup, so a user with a very large share of the rows is spread over
+    many tasks; per-user aggregates downstream then receive pre-aggregated
+    groups.  ``by_user`` instead hash-partitions the rows on ``user_id`` first,
+    which saves a shuffle for per-user work when no user is heavy.
     """
     rows = clicks.select(*CLICK_CONTENT)
     if by_user:

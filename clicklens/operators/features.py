@@ -132,11 +132,40 @@ def click_stats(rows: DataFrame, key: str = "user_id", dims=STAT_DIMS, weight: s
     return sums.groupBy(key).agg(*aggs)
 
 
-def user_features(rows: DataFrame, key: str = "user_id") -> DataFrame:
-    """The user feature table from merged click rows enriched with ad attributes."""
-    activity = activity_features(rows, key)
-    stats = click_stats(rows, key)
-    return activity.join(stats, key, "left").select(key, *FEATURE_COLUMNS)
+def user_features(rows: DataFrame, key: str = "user_id", day: str = "time", weight: str = "click_times") -> DataFrame:
+    """The user feature table from merged click rows enriched with ad attributes.
+
+    Each row is unpivoted into (dimension, value) pairs: the three statistic
+    dimensions, the other distinct-count columns and the day.  One aggregate
+    keyed by (user, dimension, value) gives the click sums per value, the
+    distinct values (a null value is a group of its own, so it counts once) and
+    the active days; a second aggregate keyed by user turns them into the
+    features.  The whole table is one chain of aggregates over the click rows,
+    with no self-join, so the rows are scanned and shuffled once.
+    """
+    dims = list(dict.fromkeys([*STAT_DIMS, *UNIQUE_COLS]))
+    pairs = [F.struct(F.lit(d).alias("dim"), F.col(d).cast("long").alias("value")) for d in dims]
+    pairs.append(F.struct(F.lit("_day").alias("dim"), F.col(day).cast("long").alias("value")))
+    groups = (
+        rows.filter(F.col(key).isNotNull())
+        .select(key, F.col(weight).cast("long").alias("_w"), F.explode(F.array(*pairs)).alias("kv"))
+        .groupBy(key, "kv.dim", "kv.value")
+        .agg(F.sum("_w").alias("s"))
+    )
+    aggs = []
+    for d in STAT_DIMS:
+        s = F.when((F.col("dim") == d) & F.col("value").isNotNull(), F.col("s"))
+        aggs += [
+            F.avg(s).alias(f"{d}_click_times_mean"),
+            F.max(s).alias(f"{d}_click_times_max"),
+            F.stddev_pop(s).alias(f"{d}_click_times_std"),
+            F.min(s).alias(f"{d}_click_times_min"),
+        ]
+    aggs += [F.count_if(F.col("dim") == c).cast("int").alias(f"num_unique_{c}") for c in UNIQUE_COLS]
+    aggs.append(F.array_sort(F.collect_list(F.when(F.col("dim") == "_day", F.col("value").cast("int")))).alias("_days"))
+    out = groups.groupBy(key).agg(*aggs)
+    days = day_features(F.col("_days"))
+    return out.select(key, *[days[c].alias(c) if c in days else F.col(c) for c in FEATURE_COLUMNS])
 
 
 def features_long(features: DataFrame, key: str = "user_id", cols=None) -> DataFrame:
