@@ -87,7 +87,7 @@ def weighted_argmax(prob: Column, weights: Column) -> Column:
     return argmax_1based(F.zip_with(prob, weights, lambda p, w: p * w))
 
 
-def _rival_columns(cls: int, weights_col: str) -> list[Column]:
+def _rival_columns(cls: Column, weights_col: str) -> list[Column]:
     """p_cls and the best rival (largest p_j w_j over j != cls, lowest index on ties)."""
     prob, w = F.col("prob"), F.col(weights_col)
     scored = F.transform(F.sequence(F.lit(1), F.size(prob)), lambda j: F.struct(
@@ -99,14 +99,19 @@ def _rival_columns(cls: int, weights_col: str) -> list[Column]:
     return [F.element_at(prob, cls).alias("p_i"), rival["v"].alias("rv"), rival["j"].alias("rj")]
 
 
-def _first_winning_index(cls: int) -> Column:
+def _weight_grid() -> Column:
+    """WEIGHT_GRID as an array column, built by the same double arithmetic."""
+    return F.transform(F.sequence(F.lit(0), F.lit(len(WEIGHT_GRID) - 1)),
+                       lambda k: (k * 10).cast("double") * F.lit(0.001))
+
+
+def _first_winning_index(cls: Column) -> Column:
     """Smallest grid index k at which class ``cls`` (weight c_k) becomes the prediction; 200 if none.
 
     Winning is monotone in c: ``p_i c > rival``, or equal with ``cls`` the lower index.
     """
-    grid = F.array(*[F.lit(c) for c in WEIGHT_GRID])
-    wins = F.transform(grid, lambda c: F.col("rv").isNull() | (F.col("p_i") * c > F.col("rv"))
-                       | ((F.col("p_i") * c == F.col("rv")) & (F.lit(cls) < F.col("rj"))))
+    wins = F.transform(_weight_grid(), lambda c: F.col("rv").isNull() | (F.col("p_i") * c > F.col("rv"))
+                       | ((F.col("p_i") * c == F.col("rv")) & (cls < F.col("rj"))))
     pos = F.array_position(wins, True)
     return F.when(pos == 0, F.lit(len(WEIGHT_GRID))).otherwise(pos - 1).cast("int")
 
@@ -162,13 +167,15 @@ def class_weight_search(valid: DataFrame, max_rounds: int = 50) -> DataFrame:
             live = {k: s for k, s in state.items() if s["active"] and s["classes"] >= cls}
             if not live:
                 continue
+            # The searched class travels as a column, so every step runs the same compiled code.
             weights = spark.createDataFrame(
-                [(*k, s["w"]) for k, s in live.items()],
-                "model string, target string, fold int, w array<double>",
+                [(*k, s["w"], cls) for k, s in live.items()],
+                "model string, target string, fold int, w array<double>, _cls int",
             )
-            scored = rows.join(F.broadcast(weights), keys).select(*keys, "label", *_rival_columns(cls, "w"))
-            kind = F.when(F.col("label") == cls, "own").when(F.col("label") == F.col("rj"), "rival").otherwise("other")
-            hist = scored.groupBy(*keys, _first_winning_index(cls).alias("k0"), kind.alias("kind")).agg(
+            c = F.col("_cls")
+            scored = rows.join(F.broadcast(weights), keys).select(*keys, "label", "_cls", *_rival_columns(c, "w"))
+            kind = F.when(F.col("label") == c, "own").when(F.col("label") == F.col("rj"), "rival").otherwise("other")
+            hist = scored.groupBy(*keys, _first_winning_index(c).alias("k0"), kind.alias("kind")).agg(
                 F.count(F.lit(1)).alias("n")).collect()
             per_group: dict = {}
             for r in hist:
