@@ -106,22 +106,22 @@ def clean_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         "advertiser_id",
         F.col("industry_value").alias("industry"),
     )
-    verdict = listings.groupBy("creative_id").agg(
+    checks = listings.groupBy("creative_id").agg(
         F.bool_or("malformed").alias("any_malformed"),
         F.count_distinct(parsed).alias("versions"),
         F.min(parsed).alias("attrs"),
     )
-    verdict = verdict.withColumn(
+    checks = checks.withColumn(
         "reason",
         F.when(F.col("any_malformed"), "malformed id text").when(
             F.col("versions") > 1, "conflicting listings"
         ),
     )
-    clean = verdict.filter(F.col("reason").isNull()).select(
+    clean = checks.filter(F.col("reason").isNull()).select(
         "creative_id", *[F.col(f"attrs.{c}").alias(c) for c in AD_ATTRIBUTES]
     )
     quarantine = catalog.join(
-        verdict.filter(F.col("reason").isNotNull()).select("creative_id", "reason"), "creative_id"
+        checks.filter(F.col("reason").isNotNull()).select("creative_id", "reason"), "creative_id"
     )
     return clean, quarantine
 
@@ -157,24 +157,24 @@ def label_table(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     A listing is valid with age 1-10 and gender 1-2; a user with an invalid
     listing or listings that disagree is quarantined with a reason.
     """
-    verdict = labels.groupBy("user_id").agg(
+    checks = labels.groupBy("user_id").agg(
         F.bool_and(valid_label()).alias("all_valid"),
         F.count_distinct(F.struct("age", "gender")).alias("versions"),
         F.min(F.struct("age", "gender")).alias("label"),
     )
-    verdict = verdict.withColumn(
+    checks = checks.withColumn(
         "reason",
         F.when(~F.col("all_valid"), "label outside domain").when(
             F.col("versions") > 1, "conflicting listings"
         ),
     )
-    good = verdict.filter(F.col("reason").isNull()).select(
+    good = checks.filter(F.col("reason").isNull()).select(
         "user_id",
         F.col("label.age").alias("age"),
         F.col("label.gender").alias("gender"),
     ).withColumn("y", joint_label())
     quarantine = labels.join(
-        verdict.filter(F.col("reason").isNotNull()).select("user_id", "reason"), "user_id"
+        checks.filter(F.col("reason").isNotNull()).select("user_id", "reason"), "user_id"
     )
     return good, quarantine
 
