@@ -77,6 +77,25 @@ def filled_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_nan_strategy(user_features_frame(spark, data_dir), "replace", 0.0)
 
 
+def _pearson_sql(pairs=CONTINUOUS_PAIRS) -> str:
+    from clicklens.operators.features import FEATURE_COLUMNS
+    from clicklens.plans.sql import reference_sql
+
+    filled = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0) AS {c}" for c in FEATURE_COLUMNS)
+    parts = [
+        f"SELECT '{x}' AS x_column, '{y}' AS y_column, CASE WHEN stddev_pop({x}) > 0 AND stddev_pop({y}) > 0 "
+        f"THEN greatest(-1.0, least(1.0, covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})))) END AS r "
+        f"FROM filled"
+        for x, y in pairs
+    ]
+    return (f"WITH features AS ({reference_sql('user_feature_table')}),\n"
+            f"filled AS (SELECT {filled} FROM features)\n" + "\nUNION ALL\n".join(parts))
+
+
+# Reference SQL (DuckDB): Pearson's r of the default feature pairs, nulls as 0.
+PEARSON_CORRELATION_SQL = _pearson_sql()
+
+
 def pearson_correlation(spark: SparkSession, data_dir: str, pairs=CONTINUOUS_PAIRS) -> DataFrame:
     """Pearson's r between pairs of user features (nulls as 0)."""
     return assoc.pearson(filled_user_features(spark, data_dir), pairs)

@@ -19,6 +19,22 @@ def one_hot_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.one_hot_labels(common.labels(inp))
 
 
+def _log_scaled_sql() -> str:
+    from clicklens.operators.features import FEATURE_COLUMNS
+    from clicklens.plans.sql import reference_sql
+
+    parts = [
+        f"SELECT user_id, '{c}' AS feature, CASE WHEN CAST({c} AS DOUBLE) + 1e-8 > 0 "
+        f"THEN log2(CAST({c} AS DOUBLE) + 1e-8) END AS value_log FROM features"
+        for c in FEATURE_COLUMNS
+    ]
+    return f"WITH features AS ({reference_sql('user_feature_table')})\n" + "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): log2(value + 1e-8) of every feature-table value, one row per user and feature.
+LOG_SCALED_FEATURES_SQL = _log_scaled_sql()
+
+
 def log_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """log2(value + 1e-8) of every user feature value, in long form."""
     long = features_long(user_features_frame(spark, data_dir))

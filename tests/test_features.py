@@ -12,3 +12,15 @@ def test_user_feature_table_matches_sql(spark, sf001):
 def test_user_feature_table_odd_rows(spark, odd):
     df = features.user_features_frame(spark, odd)
     assert_same_rows(df, reference_sql("user_feature_table"), odd)
+
+
+def test_log_scaled_features_match_sql(spark, sf001):
+    from clicklens.plans import encoding
+
+    assert_same_rows(encoding.log_scaled_features(spark, sf001), encoding.LOG_SCALED_FEATURES_SQL, sf001)
+
+
+def test_pearson_correlation_matches_sql(spark, sf001):
+    from clicklens.plans import association
+
+    assert_same_rows(association.pearson_correlation(spark, sf001), association.PEARSON_CORRELATION_SQL, sf001)
