@@ -41,6 +41,27 @@ def log_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.log_scale(long)
 
 
+def _standardize_sql() -> str:
+    from clicklens.operators.features import FEATURE_COLUMNS
+    from clicklens.plans.sql import reference_sql
+
+    long = "\nUNION ALL\n".join(
+        f"SELECT user_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM features" for c in FEATURE_COLUMNS
+    )
+    return f"""WITH features AS ({reference_sql('user_feature_table')}),
+labelled AS ({reference_sql('load_user_labels')}),
+long AS ({long}),
+fit AS (
+  SELECT feature, avg(value) AS mean, CASE WHEN stddev_pop(value) > 0 THEN stddev_pop(value) ELSE 1.0 END AS scale
+  FROM long WHERE value IS NOT NULL AND user_id IN (SELECT user_id FROM labelled) GROUP BY feature)
+SELECT l.user_id, l.feature, (l.value - f.mean) / f.scale AS z, f.mean, f.scale
+FROM long l LEFT JOIN fit f USING (feature)"""
+
+
+# Reference SQL (DuckDB): z-scores of every feature value, centre and scale fitted on labelled users.
+STANDARDIZE_FEATURES_SQL = _standardize_sql()
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of every user feature, with centre and scale fitted on labelled users only."""
     inp = common.inputs(spark, data_dir)

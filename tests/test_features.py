@@ -24,3 +24,9 @@ def test_pearson_correlation_matches_sql(spark, sf001):
     from clicklens.plans import association
 
     assert_same_rows(association.pearson_correlation(spark, sf001), association.PEARSON_CORRELATION_SQL, sf001)
+
+
+def test_standardize_features_match_sql(spark, sf001):
+    from clicklens.plans import encoding
+
+    assert_same_rows(encoding.standardize_features(spark, sf001), encoding.STANDARDIZE_FEATURES_SQL, sf001)
