@@ -76,6 +76,22 @@ def encode_nominal_columns(spark: SparkSession, data_dir: str, nominal=("product
     return encoding.numerical_encoding(cleaning.catalog_text(inp.catalog), "creative_id", list(nominal))
 
 
+def _impute_sql() -> str:
+    from clicklens.operators.features import FEATURE_COLUMNS
+    from clicklens.plans.sql import reference_sql
+
+    parts = [
+        f"SELECT user_id, '{c}' AS feature, CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN 0.0 "
+        f"ELSE CAST({c} AS DOUBLE) END AS value FROM features"
+        for c in FEATURE_COLUMNS
+    ]
+    return f"WITH features AS ({reference_sql('user_feature_table')})\n" + "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): the 'replace' strategy, every null or NaN feature value becoming 0.0.
+IMPUTE_FEATURE_NULLS_SQL = _impute_sql()
+
+
 def impute_feature_nulls(spark: SparkSession, data_dir: str, strategy: str = "replace", value: float = 0.0) -> DataFrame:
     """The user feature table in long form with a missing-value strategy applied."""
     return impute_long(features_long(user_features_frame(spark, data_dir)), strategy, value)

@@ -63,6 +63,20 @@ def cardinality_audit(spark: SparkSession, data_dir: str, expected: dict | None
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _low_variance_sql(threshold: float = 1.0) -> str:
+    from clicklens.operators.features import FEATURE_COLUMNS
+    from clicklens.plans.sql import reference_sql
+
+    parts = [f"SELECT '{c}' AS feature, stddev_samp(CAST({c} AS DOUBLE)) AS std FROM features" for c in FEATURE_COLUMNS]
+    return (f"WITH features AS ({reference_sql('user_feature_table')}),\n"
+            f"stds AS ({' UNION ALL '.join(parts)})\n"
+            f"SELECT feature, std, coalesce(round_even(std, 2) <= {threshold}, false) AS listed FROM stds")
+
+
+# Reference SQL (DuckDB): sample deviation of every feature, listed when it rounds (half to even) to at most 1.
+LOW_VARIANCE_FEATURES_SQL = _low_variance_sql()
+
+
 def low_variance_features(spark: SparkSession, data_dir: str, threshold: float = 1.0) -> DataFrame:
     """User features whose sample deviation, rounded to two places, is at most ``threshold``."""
     return profile.low_variance_columns(features_long(user_features_frame(spark, data_dir)), threshold)

@@ -30,3 +30,15 @@ def test_standardize_features_match_sql(spark, sf001):
     from clicklens.plans import encoding
 
     assert_same_rows(encoding.standardize_features(spark, sf001), encoding.STANDARDIZE_FEATURES_SQL, sf001)
+
+
+def test_impute_feature_nulls_match_sql(spark, sf001):
+    from clicklens.plans import encoding
+
+    assert_same_rows(encoding.impute_feature_nulls(spark, sf001), encoding.IMPUTE_FEATURE_NULLS_SQL, sf001)
+
+
+def test_low_variance_features_match_sql(spark, odd):
+    from clicklens.plans import profiling
+
+    assert_same_rows(profiling.low_variance_features(spark, odd), profiling.LOW_VARIANCE_FEATURES_SQL, odd)
