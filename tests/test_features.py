@@ -42,3 +42,9 @@ def test_low_variance_features_match_sql(spark, odd):
     from clicklens.plans import profiling
 
     assert_same_rows(profiling.low_variance_features(spark, odd), profiling.LOW_VARIANCE_FEATURES_SQL, odd)
+
+
+def test_low_variance_features_match_sql_at_scale(spark, sf001):
+    from clicklens.plans import profiling
+
+    assert_same_rows(profiling.low_variance_features(spark, sf001), profiling.LOW_VARIANCE_FEATURES_SQL, sf001)
