@@ -72,3 +72,13 @@ def test_model_input_table_has_one_row_per_user(spark, sf001):
     flags = [c for c in table.columns if c.startswith(("advertiser_id_", "industry_")) and "click_times" not in c]
     assert flags
     assert table.filter(F.col("is_labelled") != F.col("age").isNotNull()).count() == 0
+
+
+def test_unlabelled_predictions_resemble_labelled_shares(spark, sf001, oof):
+    scores = training.score_unlabelled_users(spark, sf001)
+    labelled = common.labels(common.inputs(spark, sf001))
+    pred = F.array_position("prob", F.array_max("prob"))
+    gender = scores.filter(F.col("target") == "gender").select(pred.alias("g"))
+    predicted_share = gender.agg(F.avg((F.col("g") == 1).cast("double"))).first()[0]
+    labelled_share = labelled.agg(F.avg((F.col("gender") == 1).cast("double"))).first()[0]
+    assert abs(predicted_share - labelled_share) < 0.15
