@@ -8,25 +8,34 @@ files and a restarted job finds what an earlier run wrote.
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+from functools import lru_cache
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+@lru_cache(maxsize=1)
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="clicklens-")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the cluster names none."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    A session that runs in one process may leave it unset and gets a temporary
+    folder; on a cluster that raises, because machines share no local folder.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        return _local_folder()
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set: point it at a folder every executor can reach")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -84,8 +93,6 @@ def read_stored(spark: SparkSession, name: str) -> DataFrame | None:
 
 def dataset_tag(data_dir: str) -> str:
     """A short stable name for an input folder, to keep artifacts of different inputs apart."""
-    import hashlib
-
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
