@@ -25,6 +25,7 @@ import io
 import uuid
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +124,7 @@ class WordTokenizer:
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words = Memo(lambda word: self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids))
+        self.words = Memo(lambda word: self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids), 800_000)
 
     def packed(self, ids) -> bytes:
         return np.array(ids, self.kind).tobytes()
@@ -136,7 +137,7 @@ class WordTokenizer:
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids = self.packed(found.ids)
             word_ends = np.cumsum([len(word) + 1 for word in some])
-            token_starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            token_starts = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
             ends = np.searchsorted(token_starts, word_ends) * self.kind.itemsize
             start = 0
             for word, end in zip(some, ends.tolist()):
