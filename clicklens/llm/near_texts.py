@@ -4,8 +4,8 @@
 2. Two sets that reach the threshold share one of their smallest shingles: of n
    shingles, the n - ceil(t * n) + 1 smallest. Sets meet in groups by such shingles;
    shingles that only one set has are dropped.
-3. Hashing shingles into a fixed number of cells turns a set into a point of cell
-   counts. Two sets overlap at most by the sum of the smaller count of each cell. An
+3. Hashing shingles into cells turns a set into a point of cell counts; larger sets
+   get more cells, in steps of two, so that counts stay small and telling. Two sets overlap at most by the sum of the smaller count of each cell. An
    R-tree over the points applies this bound to whole boxes, then to pairs. Sharing
    a common passage is not enough to pass. What passes makes clusters; every link
    lies inside one.
@@ -22,6 +22,7 @@ repeated ids count as one document with all their texts' links.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from clicklens.llm.linking import components, group_starts, local_roots, paired_
 
 WORDS = 4
 PERCENT = 85
-CELLS = 64
+FEWEST_CELLS = 64
+PER_CELL = 16
 BLOCK = 512
 LEAF = 16
 COLUMNS_AT_ONCE = 4096
@@ -65,22 +67,40 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def cell_views(hashes: np.ndarray, percent: int) -> list[dict]:
+    """The set's cell counts as bytes, for every number of cells at which it can meet a partner.
+
+    A set just above a step may link with one below it, so it also comes with half as
+    many cells. Where a count does not fit a byte, all are set to the highest value,
+    which keeps the bound on overlaps valid.
+    """
+    n = len(hashes)
+    cells = max(FEWEST_CELLS, (1 << max(0, n - 1).bit_length()) // PER_CELL)
+    counts = np.bincount((hashes >> np.uint64(40)) % np.uint64(cells), minlength=cells)
+    views = [counts]
+    if cells > FEWEST_CELLS and percent * n <= 100 * cells * PER_CELL // 2:
+        views.append(counts.reshape(2, -1).sum(axis=0))
+    return [{"cells": len(v), "counts": (v if v.max() < 256 else np.full(len(v), 255)).astype(np.uint8).tobytes()} for v in views]
+
+
+VIEW = pa.struct([("cells", pa.int32()), ("counts", pa.binary())])
+
+
 def fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: number of shingles, digest of the set, smallest shingles, cell counts."""
 
     def describe(batches):
         for batch in slices(batches):
             sets = [shingles(text, words) for text in text_column(batch)]
-            counts = [np.bincount((s >> np.uint64(40)) % np.uint64(CELLS), minlength=CELLS).astype("<i4") for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                  pa.array([s[: prefix_length(len(s), percent)].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                 pa.array([c.tobytes() for c in counts], pa.binary())],
-                ["doc_id", "n_shingles", "digest", "smallest", "counts"],
+                 pa.array([cell_views(s, percent) for s in sets], pa.list_(VIEW))],
+                ["doc_id", "n_shingles", "digest", "smallest", "views"],
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, smallest array<long>, counts binary"
+    schema = "doc_id long, n_shingles long, digest binary, smallest array<long>, views array<struct<cells: int, counts: binary>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
@@ -123,14 +143,19 @@ def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that join all sets which may link into the same cluster."""
     spread = sets.select(F.explode("smallest").alias("shingle"), "doc_id")
     shared = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    met = spread.join(shared, "shingle").join(sets.select("doc_id", "n_shingles", "counts"), "doc_id")
-    keys = ["shingle", "low", "high"]
+    points = sets.select("doc_id", "n_shingles", F.inline("views"))
+    met = spread.join(shared, "shingle").join(points, "doc_id")
+    keys = ["cells", "shingle", "low", "high"]
 
     def search(batches):
-        for rows in whole_groups(batches, keys):
+        tables = (
+            rows.slice(start, end - start) for rows in whole_groups(batches, keys)
+            for start, end in pairwise([*group_starts(rows, keys[:1]).tolist(), rows.num_rows])
+        )
+        for rows in tables:
             ids = rows["doc_id"].to_numpy()
             sizes = rows["n_shingles"].to_numpy()
-            counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<i4").reshape(-1, CELLS)
+            counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8).reshape(len(ids), -1)
             starts = group_starts(rows, keys)
             ends = np.append(starts[1:], rows.num_rows)
             left, right = [], []
@@ -150,7 +175,7 @@ def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], ["a", "b"])
 
     return (
-        paired_blocks(met, "shingle", "doc_id", 8 * BLOCK).repartition(*keys).sortWithinPartitions(*keys)
+        paired_blocks(met, ["shingle", "cells"], "doc_id", 8 * BLOCK).repartition(*keys).sortWithinPartitions(*keys)
         .select(*keys, "doc_id", "n_shingles", "counts").mapInArrow(search, "a long, b long")
     )
 
@@ -191,7 +216,7 @@ def exact_edges(clusters: DataFrame, docs: DataFrame, words: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[hung]), pa.array(ids[root[hung]])], ["a", "b"])
 
     return (
-        paired_blocks(texts, "component", "node", BLOCK).select(*keys, "node", "text")
+        paired_blocks(texts, ["component"], "node", BLOCK).select(*keys, "node", "text")
         .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
     )
 

@@ -130,7 +130,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = COSINE, block: int = B
                     [pa.array(ids[hit]), pa.array(links[hit].astype(np.int64)), pa.array(root[hit])], ["vec_id", "links", "root"]
                 )
 
-    blocks = paired_blocks(able.withColumn("size", F.size("embedding")), "label", "vec_id", block)
+    blocks = paired_blocks(able.withColumn("size", F.size("embedding")), ["label"], "vec_id", block)
     found = stored(
         blocks.select(*keys, "block", "vec_id", "embedding").repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(link, "vec_id long, links long, root long"),
