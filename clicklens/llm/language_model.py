@@ -186,6 +186,13 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches):
         head, head_counts = known.value
         counts = CountFilter(bits.value)
+
+        def with_rare(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            """Exact counts, and the filter's for words that are not frequent."""
+            found, rare = found.astype(np.float64), np.flatnonzero(found == 0)
+            found[rare] = np.maximum(1, counts.counts(keys[rare]))
+            return found
+
         for batch in slices(batches):
             texts = [tokens(text) for text in text_column(batch)]
             sizes = np.array([len(codes) for codes in texts])
@@ -199,10 +206,11 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             logs = np.where(exact > 0, np.log10((exact + 0.1) / everything), 0.0)
             together = counts.counts(np.concatenate([pairs(text) for text in texts]))
             seen = np.flatnonzero(together)
-            alone = np.where(exact[seen] > 0, exact[seen], np.maximum(1, counts.counts(codes[seen])))
+            alone = with_rare(exact[seen], codes[seen])
             first = np.isin(seen, starts)
             before = np.where(first, np.uint64(END), codes[seen - 1])
-            history = np.maximum(counts.counts(before), together[seen])
+            history = with_rare(np.where(first, exact[sizes[0] - 1], exact[seen - 1]), before)
+            history = np.maximum(history, together[seen])
             gain = np.full(len(codes), np.log10(1 - PAIR_WEIGHT))
             ratio = together[seen] / history / ((alone + 0.1) / everything)
             gain[seen] = np.log10(1 - PAIR_WEIGHT + PAIR_WEIGHT * ratio)

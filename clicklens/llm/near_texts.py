@@ -144,7 +144,7 @@ def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
     spread = sets.select(F.explode("smallest").alias("shingle"), "doc_id")
     shared = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     points = sets.select("doc_id", "n_shingles", F.inline("views"))
-    met = spread.join(shared, "shingle").join(points, "doc_id")
+    met = stored(spread.join(shared, "shingle"), "shared-shingles").join(points, "doc_id")
     keys = ["cells", "shingle", "low", "high"]
 
     def search(batches):

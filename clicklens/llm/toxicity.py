@@ -87,10 +87,10 @@ def learn_lexicon(docs: DataFrame) -> list[str]:
 
 def word_flags(lexicon: frozenset[str]) -> Callable[[str], int]:
     def flags(word: str) -> int:
-        plain = letters(word)
+        plain = word.lower() if word.isalpha() else letters(word)
         inner = word.strip(".,;:!?\"'()[]{}-–—«»¿¡…")
         return (
-            HIT * any(stem in lexicon for stem in stems(word))
+            HIT * (len(plain) > 2 and (f"{plain}." in lexicon or any(plain[:n] in lexicon for n in STEM_LENGTHS)))
             | YOU * (plain in SECOND_PERSON)
             | CAPITALS * (len(plain) > 1 and word.isupper())
             | MARK * ("!" in word or "?" in word)
