@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # The catalog's missing-value marker: a backslash followed by N.
 NULL_SENTINEL = "\\N"
 # One to 18 ASCII digits with optional ASCII spaces around them.
-ID_TEXT_PATTERN = r"^ *[0-9]{1,18} *$"
+ID_TEXT_PATTERN = r"^ *[0-9]{1,18} *\z"
 
 AGE_CLASSES = 10
 GENDER_CLASSES = 2

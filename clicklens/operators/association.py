@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pairs_long(df: DataFrame, pairs, x_name="x", y_name="y") -> DataFrame:
-    """Rows (pid, x, y) for every input row and requested pair; values as doubles."""
+def _pairs_long(df: DataFrame, pairs, x_name="x", y_name="y", y_type="string") -> DataFrame:
+    """Rows (pid, x, y) for every input row and requested pair.
+
+    Nominal values travel as text, because long ids do not fit a double.
+    """
     structs = [
         F.struct(
             F.lit(i).alias("pid"),
-            F.col(a).cast("double").alias(x_name),
-            F.col(b).cast("double").alias(y_name),
+            F.col(a).cast("string").alias(x_name),
+            F.col(b).cast(y_type).alias(y_name),
         )
         for i, (a, b) in enumerate(pairs)
     ]
@@ -122,19 +125,22 @@ def cramers_v(df: DataFrame, pairs) -> DataFrame:
 
 
 def _eta(df: DataFrame, pairs) -> DataFrame:
-    long = _pairs_long(df, pairs, "cat", "m")
+    long = _pairs_long(df, pairs, "cat", "m", "double")
     groups = long.groupBy("pid", "cat").agg(
-        F.count(F.lit(1)).alias("nc"), F.avg("m").alias("mc"), F.var_pop("m").alias("vc")
+        F.count(F.lit(1)).alias("nc"), F.avg("m").alias("mc"), F.var_pop("m").alias("vc"),
+        F.min("m").alias("low"), F.max("m").alias("high"),
+    )
+    grand = groups.groupBy("pid").agg((F.sum(F.col("nc") * F.col("mc")) / F.sum("nc")).alias("mu"),
+        (F.min("low") == F.max("high")).alias("constant"),
     )
-    grand = groups.groupBy("pid").agg((F.sum(F.col("nc") * F.col("mc")) / F.sum("nc")).alias("mu"))
     g = groups.join(grand, "pid")
-    ss = g.groupBy("pid").agg(
+    ss = g.groupBy("pid", "constant").agg(
         F.sum(F.col("nc") * F.pow(F.col("mc") - F.col("mu"), 2)).alias("between"),
         F.sum(F.col("nc") * F.col("vc")).alias("within"),
     )
     return ss.withColumn(
         "eta",
-        F.when(F.col("between") == 0, F.lit(0.0)).otherwise(
+        F.when(F.col("constant") | (F.col("between") == 0), F.lit(0.0)).otherwise(
             F.sqrt(F.col("between") / (F.col("between") + F.col("within")))
         ),
     )

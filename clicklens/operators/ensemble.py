@@ -138,7 +138,7 @@ def _correct_by_candidate(hist: list[tuple[int, str, int]]) -> list[int]:
     return out
 
 
-def class_weight_search(valid: DataFrame, max_rounds: int = 50) -> DataFrame:
+def class_weight_search(valid: DataFrame) -> DataFrame:
     """Coordinate ascent on accuracy per (model, target, fold), from all-ones weights.
 
     A round visits classes 1..C; for class i the 200 grid values are scored
@@ -159,9 +159,7 @@ def class_weight_search(valid: DataFrame, max_rounds: int = 50) -> DataFrame:
         for g in groups
     }
     max_classes = max((s["classes"] for s in state.values()), default=0)
-    for _ in range(max_rounds):
-        if not any(s["active"] for s in state.values()):
-            break
+    while any(s["active"] for s in state.values()):  # accuracy rises strictly, so this ends
         changed = {k: False for k, s in state.items() if s["active"]}
         for cls in range(1, max_classes + 1):
             live = {k: s for k, s in state.items() if s["active"] and s["classes"] >= cls}
@@ -214,7 +212,7 @@ def apply_class_weights(scores: DataFrame, weights: DataFrame) -> DataFrame:
 def elementwise_sum(arrays: Column) -> Column:
     """Element-wise sum of a (small) array of equally long arrays."""
     return F.aggregate(
-        F.slice(arrays, 2, 1 << 20), F.element_at(arrays, 1),
+        F.slice(arrays, F.lit(2), F.size(arrays)), F.element_at(arrays, 1),
         lambda acc, a: F.zip_with(acc, a, lambda x, y: x + y),
     )
 

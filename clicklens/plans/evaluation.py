@@ -93,7 +93,7 @@ def stack_models(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataF
     inp = common.inputs(spark, data_dir)
     models = sorted(r[0] for r in inp.scores.select("model").distinct().collect())
     valid = _valid(inp)
-    averaged = ensemble.average_folds(_test_scores(inp))
+    averaged = ensemble.average_folds(_test_scores(inp), divide_by_present=True)
     out = None
     for target, classes in ensemble.CLASSES.items():
         def features(df, key_cols):

@@ -36,7 +36,7 @@ def fold_table(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -
             offsets = existing.groupBy("y").agg(F.count(F.lit(1)).alias("start"))
             append_table(ranking.stratified_folds(new, "y", k, seed, offsets=offsets), path)
     stored = spark.read.parquet(path)
-    return stored.join(users.select("user_id"), "user_id", "left_semi").select("user_id", "y", "fold")
+    return stored.select("user_id", "fold").join(users, "user_id").select("user_id", "y", "fold")
 
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

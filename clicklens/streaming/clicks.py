@@ -10,16 +10,15 @@ date from it, each surviving a stop and restart through its checkpoint folder:
 * :func:`start_feature_refresh` — day and creative features of every user a
   batch touches, recomputed from all their rows and upserted by user.
 
-Cross-batch memory lives in Spark's streaming state store, checkpointed with
-the source offsets.  Where a key can no longer change (its click day is older
-than the allowed lateness), the watermark evicts its state, so state stays
-bounded by the lateness window rather than the whole log.  Each batch's changed
-keys are merged into a keyed table (:mod:`clicklens.streaming.keyed_table`).
+Rows may arrive at any time, so no watermark drops any.  The first two jobs keep no
+state: each batch stores its own distinct rows as one version of a table
+(:mod:`clicklens.streaming.keyed_table`), and readers combine the versions.  The
+third keeps each user's days and creatives in Spark's state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,10 +27,8 @@ from clicklens.operators.features import day_features
 from clicklens.sources.tables import AD_CLICKS
 from clicklens.streaming import keyed_table
 
-# Day 1 of the click log, as a timestamp; day numbers become event times from it.
+# Day 1 of the click log, as a timestamp.
 FIRST_DAY = "2026-03-02 00:00:00"
-# Rows arrive up to 14 days after their click day; one more day of margin.
-DEFAULT_LATENESS = "15 days"
 
 INGEST_KEY = ["subset", "time", "user_id", "creative_id", "click_times"]
 ACTIVITY_KEY = ["user_id", "time"]
@@ -55,84 +52,49 @@ def click_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
     )
 
 
-def click_day(time: str = "time") -> Column:
-    """The click day number as an event-time timestamp (day 1 is the log's first day)."""
-    return F.timestamp_add("DAY", F.col(time) - 1, F.to_timestamp(F.lit(FIRST_DAY)))
-
-
 def _start(frame: DataFrame, sink, checkpoint: str, once: bool, mode: str = "update") -> StreamingQuery:
     writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
-def ingest_updates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per row key (null equal to null): the earliest arrival seen so far, as an update stream."""
-    return (
-        stream.withColumn("subset", subset_of())
-        .withColumn("click_day", click_day())
-        .withWatermark("click_day", lateness)
-        .groupBy("click_day", *INGEST_KEY)
-        .agg(F.min("logged_at").alias("first_logged_at"))
-        .drop("click_day")
-    )
-
-
-def start_click_ingest(stream: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                       once: bool = True) -> StreamingQuery:
-    """Merge the stream into the deduplicated log at ``table`` (one row per key, earliest arrival)."""
+def start_click_ingest(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Store each batch's distinct rows with their earliest arrival as a version of ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.merge_batch(batch, batch_id, table)
+        rows = batch.withColumn("subset", subset_of()).groupBy(*INGEST_KEY)
+        keyed_table.merge_batch(rows.agg(F.min("logged_at").alias("first_logged_at")), batch_id, table)
 
-    return _start(ingest_updates(stream, lateness), sink, checkpoint, once)
+    return _start(stream, sink, checkpoint, once, "append")
 
 
 def merged_log(spark: SparkSession, table: str) -> DataFrame | None:
-    return keyed_table.current(spark, table, INGEST_KEY, ["first_logged_at"])
-
-
-def _sum_clicks(pairs: Column) -> Column:
-    """Sum of the click counts in an array of (creative_id, click_times); null when all are null."""
-    counts = F.filter(F.transform(pairs, lambda p: p["click_times"].cast("long")), lambda x: x.isNotNull())
-    return F.when(F.size(counts) > 0, F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x))
+    """The deduplicated log: one row per key (null equal to null) with its earliest arrival."""
+    rows = keyed_table.versions(spark, table)
+    return rows and rows.groupBy(*INGEST_KEY).agg(F.min("first_logged_at").alias("first_logged_at"))
 
 
-def activity_updates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per (user, day): distinct click rows, total clicks and latest arrival, as an update stream.
-
-    The state of a user-day holds its distinct (creative, click count) pairs,
-    which are bounded by the creatives one user clicks on one day.
-    """
-    agg = (
-        stream.withColumn("click_day", click_day())
-        .withWatermark("click_day", lateness)
-        .groupBy("click_day", *ACTIVITY_KEY)
-        .agg(
-            F.collect_set(F.struct("creative_id", "click_times")).alias("_rows"),
-            F.max("logged_at").alias("last_logged_at"),
-        )
-    )
-    return agg.select(
-        *ACTIVITY_KEY,
-        F.size("_rows").cast("long").alias("records"),
-        _sum_clicks(F.col("_rows")).alias("total_clicks"),
-        "last_logged_at",
-    )
-
-
-def start_daily_activity(stream: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                         once: bool = True) -> StreamingQuery:
-    """Upsert each batch's touched (user, day) rows into the activity table at ``table``."""
+def start_daily_activity(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Store each batch's distinct click rows with their latest arrival as a version of ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.merge_batch(batch, batch_id, table)
+        rows = batch.groupBy(*ACTIVITY_KEY, "creative_id", "click_times")
+        keyed_table.merge_batch(rows.agg(F.max("logged_at").alias("last_logged_at")), batch_id, table)
 
-    return _start(activity_updates(stream, lateness), sink, checkpoint, once)
+    return _start(stream, sink, checkpoint, once, "append")
 
 
 def daily_activity(spark: SparkSession, table: str) -> DataFrame | None:
-    return keyed_table.current(spark, table, ACTIVITY_KEY, ["records", "total_clicks", "last_logged_at"])
+    """Per (user, day): distinct click rows, total clicks and latest arrival over all batches."""
+    rows = keyed_table.versions(spark, table)
+    if rows is None:
+        return None
+    distinct = rows.groupBy(*ACTIVITY_KEY, "creative_id", "click_times").agg(F.max("last_logged_at").alias("last_logged_at"))
+    return distinct.groupBy(*ACTIVITY_KEY).agg(
+        F.count("*").alias("records"),
+        F.sum(F.col("click_times").cast("long")).alias("total_clicks"),
+        F.max("last_logged_at").alias("last_logged_at"),
+    )
 
 
 def feature_updates(stream: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def merge_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={int(batch_id)}")
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+def versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """All stored versions (None before the first batch)."""
     try:
         df = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{VERSION}=*")
         df.schema
@@ -35,11 +36,11 @@ def _versions(spark: SparkSession, path: str) -> DataFrame | None:
 
 def current(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame | None:
     """The latest value of every key (None before the first batch has been merged)."""
-    versions = _versions(spark, path)
-    if versions is None:
+    stored = versions(spark, path)
+    if stored is None:
         return None
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(VERSION)).alias("_v")
-    return versions.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
+    return stored.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], columns: list[str], into: str) -> DataFrame | None:
