@@ -3,10 +3,10 @@
 Words and pairs of neighbouring words are counted over all training documents. A
 count is quantised to its power of two, and the filter holds one entry per level up
 to the count's own. A count is read back by probing levels until one is missing:
-entries are never lost, and a wrong hit at most doubles a count. The filter has a
-fixed size and goes to all workers; where the corpus has more n-grams than it can
-hold at its error rate, those counted least stay out, by a limit taken from the
-counts of all n-grams.
+entries are never lost, and a wrong hit at most doubles a count. The filter goes to all
+workers and grows with the corpus up to the memory given for it (``filter_mb``); where
+the corpus has more n-grams than that holds at its error rate, those counted least stay
+out, by a limit taken from the counts of all n-grams.
 
 A token's probability mixes the pair's relative frequency with the word's own, which
 is smoothed so that unknown words have one too. Frequent words' exact counts are
@@ -32,8 +32,8 @@ from clicklens.llm.near_texts import LOWER
 
 END = 1  # the end token's code
 PROBES = 4
-SEGMENTS = 64
-SEGMENT_BITS = 1 << 23  # all segments: 64 MB
+SEGMENT_BITS = 1 << 23  # 1 MB
+FILTER_MB = 128
 BITS_PER_ENTRY = 10
 FREQUENT_WORDS = 100_000
 PAIR_WEIGHT = 0.1
@@ -72,10 +72,11 @@ class CountFilter:
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
+        self.segments = len(bits) * 8 // SEGMENT_BITS
 
     @staticmethod
-    def segment(keys: np.ndarray) -> np.ndarray:
-        return (keys % np.uint64(SEGMENTS)).astype(np.int64)
+    def segment(keys: np.ndarray, segments: int) -> np.ndarray:
+        return (keys % np.uint64(segments)).astype(np.int64)
 
     @staticmethod
     def places(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
@@ -83,7 +84,7 @@ class CountFilter:
 
     def has(self, keys: np.ndarray, level: int) -> np.ndarray:
         found = np.ones(len(keys), bool)
-        start = self.segment(keys) * SEGMENT_BITS
+        start = self.segment(keys, self.segments) * SEGMENT_BITS
         for probe in range(PROBES):
             at = start[found] + self.places(keys[found], level, probe)
             found[found] = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
@@ -129,44 +130,50 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return counts.groupBy("pair", "key").agg(F.sum("n").alias("n"))
 
 
-def build_filter(ngrams: DataFrame) -> np.ndarray:
-    """The filter's bytes for (key, n), n at least 2. Each segment is made in one task."""
+def build_filter(ngrams: DataFrame, filter_mb: int = FILTER_MB) -> np.ndarray:
+    """The filter's bytes for (key, n), n at least 2. Each segment is made in one task.
+
+    The number of segments is the power of two that the entries need, within ``filter_mb``.
+    """
     level = F.floor(F.log2("n")).cast("int")
     levels = {row.level: row.n for row in ngrams.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect()}
-    room, least, entries = SEGMENTS * SEGMENT_BITS // BITS_PER_ENTRY, 1, sum(k * n for k, n in levels.items())
-    while entries > room:
+    most = 1 << (max(1, filter_mb).bit_length() - 1)
+    least, entries, segments = 1, sum(k * n for k, n in levels.items()), 1
+    while entries * BITS_PER_ENTRY > most * SEGMENT_BITS:
         entries -= least * levels.get(least, 0)
         least += 1
+    while entries * BITS_PER_ENTRY > segments * SEGMENT_BITS:
+        segments *= 2
 
     def fill(batches):
         segment, bits = None, None
         done = lambda: pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["segment", "bits"])
         for batch in batches:
             keys, top = batch.column("key").to_numpy().view(np.uint64), batch.column("level").to_numpy()
-            segments = CountFilter.segment(keys)
-            for own in dict.fromkeys(segments.tolist()):
+            places = CountFilter.segment(keys, segments)
+            for own in dict.fromkeys(places.tolist()):
                 if own != segment:
                     if segment is not None:
                         yield done()
                     segment, bits = own, np.zeros(SEGMENT_BITS, bool)
-                here, high = keys[segments == own], top[segments == own]
+                here, high = keys[places == own], top[places == own]
                 for level in range(1, int(high.max()) + 1):
                     for probe in range(PROBES):
                         bits[CountFilter.places(here[high >= level], level, probe)] = True
         if segment is not None:
             yield done()
 
-    segment = F.pmod("key", F.lit(SEGMENTS)).alias("segment")  # 64 divides 2**64, so the sign does not matter
+    segment = F.pmod("key", F.lit(segments)).alias("segment")  # a power of two, so the sign does not matter
     rows = ngrams.where(level >= least).select(segment, "key", level.alias("level"))
     made = rows.repartition("segment").sortWithinPartitions("segment").select("key", "level").mapInArrow(fill, "segment int, bits binary")
-    whole = np.zeros(SEGMENTS * SEGMENT_BITS // 8, np.uint8)
+    whole = np.zeros(segments * SEGMENT_BITS // 8, np.uint8)
     for row in made.toLocalIterator():
         start = row.segment * SEGMENT_BITS // 8
         whole[start : start + SEGMENT_BITS // 8] = np.frombuffer(row.bits, np.uint8)
     return whole
 
 
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTER_MB) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row of ``docs``.
 
     base_score is the text's log10 probability by single words, score that by pairs too.
@@ -181,7 +188,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     order = np.argsort(keys)
     context = docs.sparkSession.sparkContext
     known = context.broadcast((keys[order], frequent["n"].to_numpy(np.int64)[order]))
-    bits = context.broadcast(build_filter(ngrams.where("n > 1")))
+    bits = context.broadcast(build_filter(ngrams.where("n > 1"), filter_mb))
 
     def score(batches):
         head, head_counts = known.value
