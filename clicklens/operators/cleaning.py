@@ -19,7 +19,6 @@ from clicklens.functions.columns import (
     parse_id_text,
     valid_label,
 )
-from clicklens.operators.joins import lookup_join
 
 CLICK_CONTENT = ["time", "user_id", "creative_id", "click_times"]
 AD_ATTRIBUTES = ["ad_id", "product_id", "product_category", "advertiser_id", "industry"]
@@ -183,23 +182,9 @@ def labelled_users(labels: DataFrame) -> DataFrame:
     return label_table(labels)[0]
 
 
-def enrich_clicks(
-    merged: DataFrame,
-    ads: DataFrame,
-    users: DataFrame | None = None,
-    ads_bound: DataFrame | None = None,
-    users_bound: DataFrame | None = None,
-) -> DataFrame:
-    """Left-join click rows to ad attributes on creative_id and, if given, labels on user_id."""
-    out = lookup_join(merged, ads, "creative_id", "left", ads_bound)
-    if users is not None:
-        out = lookup_join(out, users, "user_id", "left", users_bound)
-    return out
-
-
 def match_clicks(merged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Click rows whose creative the catalog lists (unknown creatives dropped)."""
-    return lookup_join(merged, listed_creatives(catalog), "creative_id", "left_semi", catalog)
+    return merged.join(listed_creatives(catalog), "creative_id", "left_semi")
 
 
 def fill_missing_category(df: DataFrame, cols, value=0) -> DataFrame:

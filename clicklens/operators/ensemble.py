@@ -99,21 +99,25 @@ def _rival_columns(cls: Column, weights_col: str) -> list[Column]:
     return [F.element_at(prob, cls).alias("p_i"), rival["v"].alias("rv"), rival["j"].alias("rj")]
 
 
-def _weight_grid() -> Column:
-    """WEIGHT_GRID as an array column, built by the same double arithmetic."""
-    return F.transform(F.sequence(F.lit(0), F.lit(len(WEIGHT_GRID) - 1)),
-                       lambda k: (k * 10).cast("double") * F.lit(0.001))
-
-
 def _first_winning_index(cls: Column) -> Column:
     """Smallest grid index k at which class ``cls`` (weight c_k) becomes the prediction; 200 if none.
 
     Winning is monotone in c: ``p_i c > rival``, or equal with ``cls`` the lower index.
+    The index is therefore next to ``100 * rival / p_i``; only its neighbours are tried.
     """
-    wins = F.transform(_weight_grid(), lambda c: F.col("rv").isNull() | (F.col("p_i") * c > F.col("rv"))
-                       | ((F.col("p_i") * c == F.col("rv")) & (cls < F.col("rj"))))
-    pos = F.array_position(wins, True)
-    return F.when(pos == 0, F.lit(len(WEIGHT_GRID))).otherwise(pos - 1).cast("int")
+    size = len(WEIGHT_GRID)
+    ratio = F.coalesce(F.try_divide(100 * F.col("rv"), F.col("p_i")), F.lit(0.0))
+    near = F.floor(F.least(ratio, F.lit(float(size)))).cast("int")
+
+    def wins(k: Column) -> Column:
+        score = F.col("p_i") * ((k * 10).cast("double") * F.lit(0.001))  # as in WEIGHT_GRID
+        return F.col("rv").isNull() | (score > F.col("rv")) | ((score == F.col("rv")) & (cls < F.col("rj")))
+
+    found = F.lit(size)
+    for step in (2, 1, 0, -1):
+        k = near + step
+        found = F.when(k.between(0, size - 1) & wins(k), k).otherwise(found)
+    return found
 
 
 def _correct_by_candidate(hist: list[tuple[int, str, int]]) -> list[int]:
@@ -241,10 +245,10 @@ def blend(averaged: DataFrame, weights: dict[str, float]) -> DataFrame:
     )
 
 
-def predict_labels(averaged: DataFrame) -> DataFrame:
+def predict_labels(averaged: DataFrame, keys=("user_id",)) -> DataFrame:
     """Per user: argmax age band and gender (1-based, lower wins ties); -1 for a missing target."""
     per = averaged.withColumn("_pred", argmax_1based("prob"))
-    return per.groupBy("user_id").agg(
+    return per.groupBy(*keys).agg(
         F.coalesce(F.max(F.when(F.col("target") == "age", F.col("_pred"))), F.lit(-1)).cast("int").alias("predicted_age"),
         F.coalesce(F.max(F.when(F.col("target") == "gender", F.col("_pred"))), F.lit(-1)).cast("int").alias("predicted_gender"),
     )

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import click_bucket, hash_bits, hash_uniform, token_text
-from clicklens.operators.joins import lookup_join
 from clicklens.operators.ranking import ordered_index
 
 MASK_PAD = -10000
@@ -200,8 +199,8 @@ def tokens_long(rows: DataFrame, fields=TOKEN_FIELDS, extra=()) -> DataFrame:
     return rows.select(*extra, F.explode(F.array(*structs)).alias("_ft")).select(*extra, "_ft.field", "_ft.token")
 
 
-def encode_sequences(rows: DataFrame, vocab: DataFrame, fields=TOKEN_FIELDS, n: int = 80, key: str = "user_id",
-                     vocab_bound: DataFrame | None = None) -> DataFrame:
+def encode_sequences(rows: DataFrame, vocab: DataFrame, fields=TOKEN_FIELDS, n: int = 80,
+                     key: str = "user_id") -> DataFrame:
     """Vocabulary indices of the last ``n`` rows of each user, one padded array per field.
 
     Only the kept rows are looked up in the vocabulary; the per-field indices
@@ -210,7 +209,7 @@ def encode_sequences(rows: DataFrame, vocab: DataFrame, fields=TOKEN_FIELDS, n:
     w = Window.partitionBy(key).orderBy(*_order(desc=True))
     kept = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
     long = tokens_long(kept, fields, extra=[key, "_rn"])
-    coded = lookup_join(long, vocab.select("field", "token", "idx"), ["field", "token"], "left", size_bound=vocab_bound)
+    coded = long.join(vocab.select("field", "token", "idx"), ["field", "token"], "left")
     grouped = coded.groupBy(key).agg(F.collect_list(F.struct("_rn", "field", "idx")).alias("_c"))
     cols = []
     for f in fields:
@@ -228,7 +227,7 @@ def encode_documents(rows: DataFrame, vocab_tokens: DataFrame, n: int = 80, pad_
     """The first ``n`` creative tokens per user; tokens outside ``vocab_tokens`` become '<UNK>'."""
     kept = keep_rows(rows, n, "first", key).withColumn("token", F.col("creative_id").cast("string"))
     known = vocab_tokens.select("token", F.lit(True).alias("_known"))
-    marked = lookup_join(kept, known, "token", "left").withColumn(
+    marked = kept.join(known, "token", "left").withColumn(
         "token", F.when(F.col("_known"), F.col("token")).otherwise(F.lit(UNKNOWN))
     )
     seqs = collect_sequences(marked, ["token"], key)

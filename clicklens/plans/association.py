@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklens.operators import association as assoc
 from clicklens.operators.cleaning import label_table
 from clicklens.operators.features import FEATURE_COLUMNS
-from clicklens.operators.joins import lookup_join
 from clicklens.operators.missing import apply_nan_strategy
 from clicklens.plans import common
 from clicklens.plans.features import user_features_frame
@@ -116,6 +115,6 @@ def feature_relevance(spark: SparkSession, data_dir: str, nominal=NOMINAL_FEATUR
     """Each user feature scored against the joint class over labelled users."""
     inp = common.inputs(spark, data_dir)
     labelled = label_table(inp.labels)[0].select("user_id", "y")
-    feats = lookup_join(user_features_frame(spark, data_dir), labelled, "user_id", "inner", size_bound=inp.labels)
+    feats = user_features_frame(spark, data_dir).join(labelled, "user_id", "inner")
     feats = apply_nan_strategy(feats, "replace", 0.0)
     return assoc.feature_relevance(feats, FEATURE_COLUMNS, "y", nominal)

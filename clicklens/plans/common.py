@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning
-from clicklens.operators.joins import lookup_join
 from clicklens.sources.tables import Inputs
 
 
@@ -28,13 +27,13 @@ def clicks_with_attributes(inp: Inputs, merged: DataFrame | None = None) -> Data
     """Merged rows left-joined to the lenient catalog view (malformed text as null)."""
     merged = merged_log(inp) if merged is None else merged
     ads = cleaning.catalog_attributes(inp.catalog)
-    return lookup_join(merged, ads, "creative_id", "left", size_bound=inp.catalog)
+    return merged.join(ads, "creative_id", "left")
 
 
 def labelled_clicks_with_attributes(inp: Inputs) -> DataFrame:
     """Merged rows of labelled users with ad attributes, age, gender and y."""
     rows = clicks_with_attributes(inp)
-    return lookup_join(rows, labels(inp), "user_id", "inner", size_bound=inp.labels)
+    return rows.join(labels(inp), "user_id", "inner")
 
 
 def matched_log(inp: Inputs) -> DataFrame:
@@ -45,7 +44,7 @@ def matched_log(inp: Inputs) -> DataFrame:
 def matched_with_text(inp: Inputs) -> DataFrame:
     """Matched rows with the catalog's raw attribute text (release ignored)."""
     ads = cleaning.catalog_text(inp.catalog)
-    return lookup_join(merged_log(inp), ads, "creative_id", "inner", size_bound=inp.catalog)
+    return merged_log(inp).join(ads, "creative_id", "inner")
 
 
 def is_test_users(inp: Inputs) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.operators import cleaning, encoding
 from clicklens.operators.features import features_long
-from clicklens.operators.joins import lookup_join
 from clicklens.operators.missing import impute_long
 from clicklens.plans import common
 from clicklens.plans.features import user_features_frame
@@ -66,7 +65,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of every user feature, with centre and scale fitted on labelled users only."""
     inp = common.inputs(spark, data_dir)
     long = features_long(user_features_frame(spark, data_dir))
-    train = lookup_join(long, common.labels(inp).select("user_id"), "user_id", "left_semi", size_bound=inp.labels)
+    train = long.join(common.labels(inp).select("user_id"), "user_id", "left_semi")
     return encoding.standard_scale(long, encoding.fit_standard_scale(train))
 
 
@@ -103,6 +102,6 @@ def target_encoding(spark: SparkSession, data_dir: str, category: str = "adverti
     inp = common.inputs(spark, data_dir)
     rows = common.clicks_with_attributes(inp)
     labelled = common.labels(inp)
-    rows = lookup_join(rows, labelled.select("user_id", label), "user_id", "left", size_bound=inp.labels)
+    rows = rows.join(labelled.select("user_id", label), "user_id", "left")
     folds = fold_table(spark, data_dir, k, seed)
     return encoding.target_encode(rows.select("user_id", category, label), category, label, folds)

@@ -13,7 +13,8 @@ from clicklens.functions.columns import argmax_1based
 from clicklens.operators import ensemble
 from clicklens.operators.models import run_parallel
 from clicklens.plans import common
-from clicklens.sources.store import dataset_tag, table_location
+from clicklens.plans.sql import reference_sql
+from clicklens.sources.store import dataset_tag, store, table_location
 
 DEFAULT_MODEL = "bilstm_mask"
 
@@ -87,6 +88,58 @@ def export_predictions_csv(spark: SparkSession, data_dir: str, model: str = DEFA
         "user_id long, predicted_age int, predicted_gender int").csv(path)
 
 
+def class_weighted_prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's predictions from fold averages that carry the tuned class weights.
+
+    Each fold's test probabilities are multiplied by the class weights found on that
+    fold's validation rows before they are averaged. Stores the averages and writes one
+    headered CSV folder per model.
+    """
+    inp, tag = common.inputs(spark, data_dir), dataset_tag(data_dir)
+    weights = ensemble.class_weight_search(_valid(inp))
+    weighted = ensemble.apply_class_weights(_test_scores(inp), weights).withColumn("prob", F.col("weighted"))
+    averaged = store(spark, ensemble.average_folds(weighted), f"class_weighted_averages/{tag}")
+    path = table_location(spark, f"predictions/{tag}_class_weighted")
+    predictions = ensemble.predict_labels(averaged, ["model", "user_id"])
+    predictions.write.mode("overwrite").partitionBy("model").option("header", True).csv(path)
+    written = spark.read.option("header", True).schema(
+        "user_id long, predicted_age int, predicted_gender int, model string").csv(path)
+    return written.select("model", "user_id", "predicted_age", "predicted_gender")
+
+
+# Last length of each history band: the usual median, then the two sequence caps in use.
+HISTORY_BANDS = {"0-22": 22, "23-80": 80, "81-150": 150}
+
+
+def accuracy_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold accuracy per model, target and length of the users' click histories,
+    to see what a longer sequence cap would gain."""
+    inp = common.inputs(spark, data_dir)
+    lengths = common.matched_log(inp).groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"))
+    band = F.lit("151+")
+    for name, last in reversed(HISTORY_BANDS.items()):
+        band = F.when(F.coalesce("clicks", F.lit(0)) <= last, name).otherwise(band)
+    return _valid(inp).join(lengths, "user_id", "left").groupBy("model", "target", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("predicted") == F.col("label")).alias("correct"),
+    ).withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
+# Reference SQL (DuckDB): argmax accuracy per band of distinct clicks on listed creatives.
+ACCURACY_BY_HISTORY_LENGTH_SQL = f"""WITH labelled AS ({reference_sql('load_user_labels')}),
+history AS (
+  SELECT user_id, count(*) AS clicks
+  FROM (SELECT DISTINCT user_id, time, creative_id, click_times FROM ad_clicks
+        WHERE creative_id IN (SELECT creative_id FROM ad_catalog)) GROUP BY user_id),
+valid AS (
+  SELECT s.model, s.target, coalesce(h.clicks, 0) AS clicks,
+         list_position(s.prob, list_max(s.prob)) = CASE WHEN s.target = 'age' THEN l.age ELSE l.gender END AS correct
+  FROM model_scores s JOIN labelled l USING (user_id) LEFT JOIN history h USING (user_id) WHERE s.split = 'valid')
+SELECT model, target,
+       CASE WHEN clicks <= 22 THEN '0-22' WHEN clicks <= 80 THEN '23-80' WHEN clicks <= 150 THEN '81-150' ELSE '151+' END AS band,
+       count(*) AS rows, count(*) FILTER (correct) AS correct, count(*) FILTER (correct) / count(*) AS accuracy
+FROM valid GROUP BY ALL"""
+
+
 def stack_models(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
     """A logistic regression over all models' log-probabilities, out of fold for labelled users
     and fitted on all of them for the test users."""

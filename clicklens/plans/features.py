@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.operators import features as feat
 from clicklens.operators import ranking
-from clicklens.operators.joins import lookup_join
 from clicklens.plans import common
-from clicklens.sources.store import store
+from clicklens.sources.store import dataset_tag, store
 
 
 def user_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +18,7 @@ def user_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every clicking user's behavioural statistics and store them keyed by user."""
-    return store(spark, user_features_frame(spark, data_dir), "user_feature_table")
+    return store(spark, user_features_frame(spark, data_dir), f"user_feature_table/{dataset_tag(data_dir)}")
 
 
 def _labelled_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +53,6 @@ def distinctive_item_flags(spark: SparkSession, data_dir: str, label: str = "age
     """Per user (labelled or not), a 0/1 flag for every kept distinctive advertiser and industry."""
     inp = common.inputs(spark, data_dir)
     rows = common.clicks_with_attributes(inp)
-    labelled_rows = lookup_join(rows, common.labels(inp), "user_id", "inner", size_bound=inp.labels)
+    labelled_rows = rows.join(common.labels(inp), "user_id", "inner")
     items = distinctive_item_lists(labelled_rows, label, columns)
     return feat.item_flags(rows, items)

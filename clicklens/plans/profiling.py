@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.operators import cleaning, profile
-from clicklens.operators.features import features_long
-from clicklens.operators.joins import lookup_join
+from clicklens.operators import cleaning, drift, profile
+from clicklens.operators.features import FEATURE_COLUMNS, features_long
 from clicklens.plans import common
 from clicklens.plans.features import user_features_frame
+from clicklens.plans.sql import reference_sql
+from clicklens.sources.store import dataset_tag, store
 
 INPUT_TABLES = ["ad_clicks", "ad_catalog", "user_labels", "model_scores", "token_vectors"]
 
@@ -127,7 +128,7 @@ def heavy_user_share(spark: SparkSession, data_dir: str, cutoff: int = 52) -> Da
 
 
 def _labelled_rows(inp) -> DataFrame:
-    return lookup_join(common.merged_log(inp), common.labels(inp), "user_id", "inner", size_bound=inp.labels)
+    return common.merged_log(inp).join(common.labels(inp), "user_id", "inner")
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +172,32 @@ def narrow_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed range and narrowest integer type of each integer column of the log and catalog."""
     inp = common.inputs(spark, data_dir)
     return profile.narrow_types(inp.clicks, "ad_clicks").unionByName(profile.narrow_types(inp.catalog, "ad_catalog"))
+
+
+def feature_drift_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user feature, the Kolmogorov-Smirnov distance between training and test users,
+    to spot features whose distribution shifts."""
+    inp, tag = common.inputs(spark, data_dir), dataset_tag(data_dir)
+    long = features_long(user_features_frame(spark, data_dir)).join(common.is_test_users(inp), "user_id")
+    long = store(spark, long, f"feature_sides/{tag}")
+    counts = store(spark, drift.value_counts(long), f"feature_value_counts/{tag}")
+    return drift.presence(long).join(drift.largest_gap(counts), "feature", "left").select(
+        "feature", "distance", "train_values", "test_values", "train_null_share", "test_null_share")
+
+
+# Reference SQL (DuckDB): largest gap between the cumulative shares of training and test users per feature.
+FEATURE_DRIFT_TRAIN_TEST_SQL = f"""WITH features AS ({reference_sql('user_feature_table')}),
+sides AS (SELECT user_id, coalesce(bool_or(release = 'test'), false) AS is_test FROM ad_clicks GROUP BY user_id),
+long AS ({" UNION ALL ".join(f"SELECT user_id, '{c}' AS feature, round(CAST({c} AS DOUBLE), 6) AS value FROM features" for c in FEATURE_COLUMNS)}),
+sided AS (SELECT * FROM long JOIN sides USING (user_id)),
+counts AS (SELECT feature, value, count(*) FILTER (NOT is_test) AS a, count(*) FILTER (is_test) AS b
+           FROM sided WHERE value IS NOT NULL GROUP BY ALL),
+shares AS (SELECT feature, sum(a) OVER w / nullif(sum(a) OVER (PARTITION BY feature), 0)
+                         - sum(b) OVER w / nullif(sum(b) OVER (PARTITION BY feature), 0) AS gap
+           FROM counts WINDOW w AS (PARTITION BY feature ORDER BY value)),
+gaps AS (SELECT feature, max(abs(gap)) AS distance FROM shares GROUP BY feature)
+SELECT feature, any_value(distance) AS distance,
+       count(value) FILTER (NOT is_test) AS train_values, count(value) FILTER (is_test) AS test_values,
+       count(*) FILTER (NOT is_test AND value IS NULL) / nullif(count(*) FILTER (NOT is_test), 0) AS train_null_share,
+       count(*) FILTER (is_test AND value IS NULL) / nullif(count(*) FILTER (is_test), 0) AS test_null_share
+FROM sided LEFT JOIN gaps USING (feature) GROUP BY feature"""

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import sequences as seq
 from clicklens.operators.cleaning import AD_ATTRIBUTES
-from clicklens.operators.joins import lookup_join
 from clicklens.plans import common
-from clicklens.sources.store import store
+from clicklens.sources.store import dataset_tag, store
 
 
 def _token_rows(inp) -> DataFrame:
@@ -27,9 +26,9 @@ def token_sequence_corpus(spark: SparkSession, data_dir: str, n: int = 80) -> Da
     """Aligned, vocabulary-encoded sequences of the last ``n`` clicks per user, stored with the vocabulary."""
     inp = common.inputs(spark, data_dir)
     rows = _token_rows(inp)
-    vocab = store(spark, seq.build_vocabulary(seq.tokens_long(rows)), "token_vocabulary")
-    encoded = seq.encode_sequences(rows, vocab, seq.TOKEN_FIELDS, n, vocab_bound=vocab)
-    return store(spark, encoded, "token_sequences")
+    vocab = store(spark, seq.build_vocabulary(seq.tokens_long(rows)), f"token_vocabulary/{dataset_tag(data_dir)}")
+    encoded = seq.encode_sequences(rows, vocab, seq.TOKEN_FIELDS, n)
+    return store(spark, encoded, f"token_sequences/{dataset_tag(data_dir)}")
 
 
 def click_bucket_sequences(spark: SparkSession, data_dir: str, n: int = 80) -> DataFrame:
@@ -66,7 +65,7 @@ def encode_documents(spark: SparkSession, data_dir: str, n: int = 80, pad_to_n:
     """First ``n`` creative tokens per user, '<UNK>' outside the labelled users' vocabulary, padded."""
     inp = common.inputs(spark, data_dir)
     rows = common.matched_log(inp)
-    labelled_rows = lookup_join(rows, common.labels(inp).select("user_id"), "user_id", "left_semi", size_bound=inp.labels)
+    labelled_rows = rows.join(common.labels(inp).select("user_id"), "user_id", "left_semi")
     vocab = labelled_rows.select(F.col("creative_id").cast("string").alias("token")).distinct()
     return seq.encode_documents(rows, vocab, n, pad_to_n)
 

@@ -87,8 +87,8 @@ def model_input_table(spark: SparkSession, data_dir: str, n: int = 80, k: int =
     return store(spark, table, f"model_input_table/{dataset_tag(data_dir)}")
 
 
-def model_location(spark: SparkSession, data_dir: str) -> str:
-    return table_location(spark, f"models/{dataset_tag(data_dir)}")
+def model_location(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> str:
+    return table_location(spark, f"models/{dataset_tag(data_dir)}_k{k}_seed{seed}")
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,18 +98,20 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_probabilities(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
-                                  inputs: DataFrame | None = None) -> DataFrame:
+                                  inputs: DataFrame | None = None,
+                                  hash_features: int = models.HASH_FEATURES) -> DataFrame:
     """Out-of-fold age and gender probabilities of every labelled user; each fold's model is saved."""
     inp = common.inputs(spark, data_dir)
     labelled = common.labels(inp)
     folds = fold_table(spark, data_dir, k, seed)
     inputs = model_inputs(spark, data_dir) if inputs is None else inputs
-    oof = models.cross_validate(inputs, labelled, folds, model_location(spark, data_dir))
+    oof = models.cross_validate(inputs, labelled, folds, model_location(spark, data_dir, k, seed),
+                                hash_features=hash_features)
     return store(spark, oof, f"oof_probabilities/{dataset_tag(data_dir)}")
 
 
 def _saved_folds(spark: SparkSession, data_dir: str, k: int, inputs: DataFrame | None = None) -> list[int]:
-    root = model_location(spark, data_dir)
+    root = model_location(spark, data_dir, k)
     present = all(read_if_present(spark, f"{root}/{t}/fold={f}/metadata", "text") is not None
                   for t in models.TARGETS for f in range(k))
     if not present:
@@ -124,7 +126,7 @@ def score_unlabelled_users(spark: SparkSession, data_dir: str, k: int = 5,
     inputs = model_inputs(spark, data_dir) if inputs is None else inputs
     folds = _saved_folds(spark, data_dir, k, inputs)
     unlabelled = inputs.join(common.labels(inp).select("user_id"), "user_id", "left_anti")
-    scores = models.score_with_saved(unlabelled, model_location(spark, data_dir), folds)
+    scores = models.score_with_saved(unlabelled, model_location(spark, data_dir, k), folds)
     return store(spark, scores, f"test_probabilities/{dataset_tag(data_dir)}")
 
 
@@ -147,7 +149,8 @@ def audience_prediction_job(spark: SparkSession, data_dir: str, k: int = 5) -> D
     report = ensemble.accuracy_report(ensemble.validation_rows(valid, labelled))
     store(spark, report, f"oof_accuracy/{tag}")
     test_avg = ensemble.average_folds(test.withColumn("model", F.lit("clicklens")), k)
-    oof_pred = oof.withColumn("_p", argmax_1based("prob")).groupBy("user_id").agg(
+    clicking = oof.join(inputs.select("user_id"), "user_id", "left_semi")
+    oof_pred = clicking.withColumn("_p", argmax_1based("prob")).groupBy("user_id").agg(
         F.max(F.when(F.col("target") == "age", F.col("_p"))).alias("predicted_age"),
         F.max(F.when(F.col("target") == "gender", F.col("_p"))).alias("predicted_gender"),
         F.first("fold").alias("fold"),
