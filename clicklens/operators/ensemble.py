@@ -13,6 +13,8 @@ per-group candidate counts (groups x candidates integers) reach the driver.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -245,6 +247,44 @@ def blend(averaged: DataFrame, weights: dict[str, float]) -> DataFrame:
     )
 
 
+def weight_grid(models: int, steps: int = 10) -> list[list[float]]:
+    """All sets of ``models`` weights that are multiples of 1/steps and sum to 1, the most even first."""
+    shares = [c for c in product(range(steps + 1), repeat=models - 1) if sum(c) <= steps]
+    whole = [[*c, steps - sum(c)] for c in shares]
+    return [[n / steps for n in c] for c in sorted(whole, key=lambda c: (sum(n * n for n in c), c))]
+
+
+def _times(weight: Column):
+    return lambda p: p * weight
+
+
+def blend_weight_search(valid: DataFrame, models: list[str], steps: int = 10) -> list[dict]:
+    """Per target: the blend weights with the highest accuracy on rows that all ``models`` scored.
+
+    Every set of weights on the grid is tried on every row in one pass; only the counts
+    of right predictions reach the driver. A target without such rows has no entry.
+    """
+    grid = weight_grid(len(models), steps)
+    keys, probs = ["target", "user_id", "fold", "label"], [f"prob_{i}" for i in range(len(models))]
+    scored = valid.groupBy(*keys).pivot("model", models).agg(F.min("prob")).toDF(*keys, *probs).dropna(subset=probs)
+    tried = F.posexplode(F.lit(grid).cast("array<array<double>>")).alias("no", "w")
+    terms = [F.transform(c, _times(F.get("w", F.lit(i)))) for i, c in enumerate(probs)]
+    right = argmax_1based(elementwise_sum(F.array(*terms))) == F.col("label")
+    counts = (
+        scored.select("target", "label", *probs, tried)
+        .groupBy("target", "no").agg(F.count_if(right).alias("correct"), F.count(F.lit(1)).alias("rows")).collect()
+    )
+    found = []
+    for target in sorted({c.target for c in counts}):
+        own = {c.no: c for c in counts if c.target == target}
+        best = min(own.values(), key=lambda c: (-c.correct, c.no))
+        for i, model in enumerate(models):
+            alone = own[grid.index([float(j == i) for j in range(len(models))])]
+            found.append({"target": target, "model": model, "weight": grid[best.no][i], "rows": best.rows,
+                          "model_accuracy": alone.correct / best.rows, "blend_accuracy": best.correct / best.rows})
+    return found
+
+
 def predict_labels(averaged: DataFrame, keys=("user_id",)) -> DataFrame:
     """Per user: argmax age band and gender (1-based, lower wins ties); -1 for a missing target."""
     per = averaged.withColumn("_pred", argmax_1based("prob"))

@@ -21,6 +21,7 @@ INTEGER_TYPES = {
     "IntegerType": (-(2**31), 2**31 - 1),
     "LongType": (-(2**63), 2**63 - 1),
 }
+LARGEST_FLOAT = (2 - 2**-23) * 2.0**127
 
 
 def _rows_of(structs) -> DataFrame:
@@ -236,8 +237,42 @@ def narrow_types(df: DataFrame, table_name: str) -> DataFrame:
     return one.select(_rows_of(structs)).select(F.lit(table_name).alias("table_name"), "r.*")
 
 
-def downcast_by_range(df: DataFrame, table_name: str = "table") -> DataFrame:
-    """Cast every integer column of ``df`` to the narrowest type found by :func:`narrow_types`."""
-    choice = {r["column_name"]: r["narrow_type"] for r in narrow_types(df, table_name).collect()}
-    names = {"ByteType": "tinyint", "ShortType": "smallint", "IntegerType": "int", "LongType": "bigint"}
-    return df.select(*[F.col(c).cast(names[choice[c]]).alias(c) if c in choice else F.col(c) for c in df.columns])
+def compact_types(df: DataFrame, fixed: dict[str, str], kept=()) -> list[dict]:
+    """Per column: ``declared`` and the narrowest ``stored`` type for its values, and its ``nulls``.
+
+    ``fixed`` names the type of some columns, used where all values fit it; ``kept``
+    columns keep their declared type, as do columns without values. Other integers get
+    the first integer type whose limits lie outside their range; doubles become floats
+    where their range allows. One aggregate finds all ranges.
+    """
+    types = {f.name: type(f.dataType).__name__ for f in df.schema}
+    numbers = [c for c, t in types.items() if t in INTEGER_TYPES or t == "DoubleType"]
+    found = df.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n_{c}") for c in types],
+        *[f(c).alias(f"{name}_{c}") for c in numbers for name, f in (("lo", F.min), ("hi", F.max))],
+    ).first()
+
+    def stored(c: str) -> str:
+        if c in kept or c not in numbers or not found[f"n_{c}"]:
+            return types[c]
+        lo, hi = found[f"lo_{c}"], found[f"hi_{c}"]
+        if c in fixed:
+            least, most = INTEGER_TYPES[fixed[c]]
+            return fixed[c] if least <= lo and hi <= most else types[c]
+        if types[c] == "DoubleType":
+            return "FloatType" if -LARGEST_FLOAT < lo and hi < LARGEST_FLOAT else "DoubleType"
+        return next((t for t, (least, most) in INTEGER_TYPES.items() if least < lo and hi < most), "LongType")
+
+    return [
+        {"column_name": c, "declared_type": types[c], "stored_type": stored(c), "nulls": found["rows"] - found[f"n_{c}"]}
+        for c in types
+    ]
+
+
+def with_types(df: DataFrame, types: list[dict]) -> DataFrame:
+    """``df`` cast to the stored types that :func:`compact_types` found."""
+    return df.select(*[
+        F.col(t["column_name"]).cast(getattr(T, t["stored_type"])()).alias(t["column_name"])
+        if t["stored_type"] != t["declared_type"] else F.col(t["column_name"])
+        for t in types
+    ])

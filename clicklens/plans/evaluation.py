@@ -107,6 +107,28 @@ def class_weighted_prediction_file(spark: SparkSession, data_dir: str) -> DataFr
     return written.select("model", "user_id", "predicted_age", "predicted_gender")
 
 
+def blend_weight_search(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """Choose each model's blend weight per target on out-of-fold scores; write the blend's prediction file.
+
+    Weights are multiples of 1/steps. The file is a headered CSV folder with each test
+    user's age band and gender from the blended fold averages.
+    """
+    inp = common.inputs(spark, data_dir)
+    models = sorted(r[0] for r in inp.scores.select("model").distinct().collect())
+    found = ensemble.blend_weight_search(_valid(inp), models, steps)
+    averaged = ensemble.average_folds(_test_scores(inp), divide_by_present=True)
+    blended = averaged.limit(0).select("user_id", "target", "prob")
+    for target in sorted({f["target"] for f in found}):
+        weights = {f["model"]: f["weight"] for f in found if f["target"] == target and f["weight"] > 0}
+        own = ensemble.blend(averaged.where(F.col("target") == target), weights)
+        blended = blended.union(own.select("user_id", "target", "prob"))
+    path = table_location(spark, f"predictions/{dataset_tag(data_dir)}_blend.csv")
+    ensemble.predict_labels(blended).write.mode("overwrite").option("header", True).csv(path)
+    return spark.createDataFrame(
+        [tuple(f.values()) for f in found],
+        "target string, model string, weight double, rows long, model_accuracy double, blend_accuracy double")
+
+
 # Last length of each history band: the usual median, then the two sequence caps in use.
 HISTORY_BANDS = {"0-22": 22, "23-80": 80, "81-150": 150}
 

@@ -93,13 +93,18 @@ def user_sequence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = common.inputs(spark, data_dir)
     rows = common.clicks_with_attributes(inp)
     cols = ["time", "creative_id", "product_category", "advertiser_id"]
+    # Distinct values are grouped before they are counted, so no user's values have to fit in one row.
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("long").alias("value")) for c in cols])
+    values = rows.select("user_id", F.explode(pairs).alias("of")).groupBy("user_id", "of.name", "of.value").agg(
+        F.count(F.lit(1)).alias("n"))
     aggs = []
     for c in cols:
+        own = F.col("name") == c
         aggs += [
-            F.count(F.lit(1)).cast("int").alias(f"{c}_len"),
-            F.size(F.collect_set(c)).cast("int").alias(f"{c}_distinct"),
+            F.sum(F.when(own, F.col("n"))).cast("int").alias(f"{c}_len"),
+            F.count_if(own & F.col("value").isNotNull()).cast("int").alias(f"{c}_distinct"),
         ]
-    per_user = rows.groupBy("user_id").agg(*aggs)
+    per_user = values.groupBy("user_id").agg(*aggs)
     return per_user.join(common.is_test_users(inp), "user_id", "left").select(
         "user_id", "is_test", *[f"{c}_{s}" for c in cols for s in ("len", "distinct")]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import argmax_1based
-from clicklens.operators import ensemble, models, ranking
+from clicklens.operators import ensemble, models, profile, ranking
 from clicklens.operators import features as feat
 from clicklens.operators import sequences as seq
 from clicklens.plans import common
@@ -87,6 +87,27 @@ def model_input_table(spark: SparkSession, data_dir: str, n: int = 80, k: int =
     return store(spark, table, f"model_input_table/{dataset_tag(data_dir)}")
 
 
+# Types by name in the compact tables, and columns that stay as declared.
+COMPACT_TYPES = {"time": "ByteType", "age": "ByteType", "gender": "ByteType", "y": "ByteType",
+                 "ad_id": "IntegerType", "advertiser_id": "IntegerType"}
+DECLARED_TYPES = ("subset", "user_id", "creative_id", "product_id", "product_category", "industry")
+
+
+def compact_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched log and the feature table in the narrowest types their values allow; list the types."""
+    from clicklens.plans import cleaning
+    from clicklens.plans import features as feature_plans
+
+    listed = []
+    for job in (cleaning.enriched_click_log, feature_plans.user_feature_table):
+        table, name = job(spark, data_dir), job.__name__
+        types = profile.compact_types(table, COMPACT_TYPES, DECLARED_TYPES)
+        store(spark, profile.with_types(table, types), f"compact/{dataset_tag(data_dir)}/{name}")
+        listed += [(name, *t.values()) for t in types]
+    return spark.createDataFrame(
+        listed, "table_name string, column_name string, declared_type string, stored_type string, nulls long")
+
+
 def model_location(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> str:
     return table_location(spark, f"models/{dataset_tag(data_dir)}_k{k}_seed{seed}")
 
