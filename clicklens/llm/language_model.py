@@ -2,11 +2,12 @@
 
 Words and pairs of neighbouring words are counted over all training documents. A
 count is quantised to its power of two, and the filter holds one entry per level up
-to the count's own. A count is read back by probing levels until one is missing:
-entries are never lost, and a wrong hit at most doubles a count. The filter goes to all
-workers and grows with the corpus up to the memory given for it (``filter_mb``); where
-the corpus has more n-grams than that holds at its error rate, those counted least stay
-out, by a limit taken from the counts of all n-grams.
+to the count's own; level 1 is for what occurs once. A count is read back by probing
+levels until one is missing: entries are never lost, and a wrong hit raises a count by
+one level. The filter goes to all workers and grows with the corpus up to the memory
+given for it (``filter_mb``). Where the corpus has more n-grams than that holds at its
+error rate, those counted least stay out, and pairs that the filter does not know are
+looked up by a join with the stored counts.
 
 A token's probability mixes the pair's relative frequency with the word's own, which
 is smoothed so that unknown words have one too. Frequent words' exact counts are
@@ -68,10 +69,14 @@ def pairs(codes: np.ndarray) -> np.ndarray:
 
 
 class CountFilter:
-    """The log-frequency Bloom filter. A key's segment comes from its lowest bits."""
+    """The log-frequency Bloom filter. A key's segment comes from its lowest bits.
 
-    def __init__(self, bits: np.ndarray):
+    Keys whose level is below ``least`` are not in it.
+    """
+
+    def __init__(self, bits: np.ndarray, least: int = 1):
         self.bits = bits
+        self.least = least
         self.segments = len(bits) * 8 // SEGMENT_BITS
 
     @staticmethod
@@ -96,7 +101,7 @@ class CountFilter:
         while len(open_):
             open_ = open_[self.has(keys[open_], int(level[open_[0]]) + 1)]
             level[open_] += 1
-        return np.where(level > 0, 1.5 * 2.0**level, 0.0)
+        return np.where(level < self.least, 0.0, np.where(level > 1, 1.5 * 2.0 ** (level - 1), 1.0))
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -130,14 +135,15 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return counts.groupBy("pair", "key").agg(F.sum("n").alias("n"))
 
 
-def build_filter(ngrams: DataFrame, filter_mb: int = FILTER_MB) -> np.ndarray:
-    """The filter's bytes for (key, n), n at least 2. Each segment is made in one task.
+def build_filter(ngrams: DataFrame, filter_mb: int = FILTER_MB) -> tuple[np.ndarray, int]:
+    """The filter's bytes for (key, n), and the lowest level that it has room for.
 
-    The number of segments is the power of two that the entries need, within ``filter_mb``.
+    Each segment is made in one task. The number of segments is the power of two that
+    the entries need, within ``filter_mb``; without memory all keys stay out.
     """
-    level = F.floor(F.log2("n")).cast("int")
+    level = F.floor(F.log2("n")).cast("int") + 1
     levels = {row.level: row.n for row in ngrams.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect()}
-    most = 1 << (max(1, filter_mb).bit_length() - 1)
+    most = 1 << (filter_mb.bit_length() - 1) if filter_mb > 0 else 0
     least, entries, segments = 1, sum(k * n for k, n in levels.items()), 1
     while entries * BITS_PER_ENTRY > most * SEGMENT_BITS:
         entries -= least * levels.get(least, 0)
@@ -170,7 +176,20 @@ def build_filter(ngrams: DataFrame, filter_mb: int = FILTER_MB) -> np.ndarray:
     for row in made.toLocalIterator():
         start = row.segment * SEGMENT_BITS // 8
         whole[start : start + SEGMENT_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return whole
+    return whole, least
+
+
+def looked_up_gain(scored: DataFrame, ngrams: DataFrame, least: int, everything: float) -> DataFrame:
+    """row and found: what the trained pairs among the ``unknown`` ones add to the score."""
+    words = ngrams.where("not pair")
+    count_of = lambda name: words.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"))
+    left_out = ngrams.where("pair").where(F.col("n") < 2 ** (least - 1)).select("key", "n")
+    ratio = F.col("n") / F.col("n_before") / ((F.col("n_word") + 0.1) / everything)
+    return (
+        scored.select("row", F.inline("unknown"))
+        .join(left_out, "key").join(count_of("before"), "before").join(count_of("word"), "word")
+        .groupBy("row").agg(F.sum(F.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * ratio)).alias("found"))
+    )
 
 
 def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTER_MB) -> DataFrame:
@@ -178,7 +197,7 @@ def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTE
 
     base_score is the text's log10 probability by single words, score that by pairs too.
     """
-    ngrams = stored(count_ngrams(training).where("n > 1 or not pair"), "ngrams")
+    ngrams = stored(count_ngrams(training), "ngrams")
     words = ngrams.where("not pair")
     sizes = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("kinds")).first()
     total, kinds = sizes.tokens or 0, sizes.kinds
@@ -188,14 +207,19 @@ def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTE
     order = np.argsort(keys)
     context = docs.sparkSession.sparkContext
     known = context.broadcast((keys[order], frequent["n"].to_numpy(np.int64)[order]))
-    bits = context.broadcast(build_filter(ngrams.where("n > 1"), filter_mb))
+    # A word of a trained pair occurs at least once, so single words need no entry for that.
+    made, least = build_filter(ngrams.where("pair or n > 1"), filter_mb)
+    bits = context.broadcast(made)
 
     def score(batches):
         head, head_counts = known.value
-        counts = CountFilter(bits.value)
+        counts = CountFilter(bits.value, least)
 
         def with_rare(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
-            """Exact counts, and the filter's for words that are not frequent."""
+            """Exact counts, and the filter's for words that are not frequent.
+
+            A word is counted at least as often as its pairs, so it is in the filter if they are.
+            """
             found, rare = found.astype(np.float64), np.flatnonzero(found == 0)
             found[rare] = np.maximum(1, counts.counts(keys[rare]))
             return found
@@ -211,7 +235,8 @@ def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTE
             else:
                 exact = np.zeros(len(codes), np.int64)
             logs = np.where(exact > 0, np.log10((exact + 0.1) / everything), 0.0)
-            together = counts.counts(np.concatenate([pairs(text) for text in texts]))
+            both = np.concatenate([pairs(text) for text in texts])
+            together = counts.counts(both)
             seen = np.flatnonzero(together)
             alone = with_rare(exact[seen], codes[seen])
             first = np.isin(seen, starts)
@@ -221,19 +246,31 @@ def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTE
             gain = np.full(len(codes), np.log10(1 - PAIR_WEIGHT))
             ratio = together[seen] / history / ((alone + 0.1) / everything)
             gain[seen] = np.log10(1 - PAIR_WEIGHT + PAIR_WEIGHT * ratio)
+            unknown = np.flatnonzero(together == 0) if least > 1 else np.zeros(0, np.int64)
+            previous = np.where(np.isin(unknown, starts), np.uint64(END), codes[unknown - 1])
+            asked = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)) for keys in (both[unknown], codes[unknown], previous)], ["key", "word", "before"])
+            asked = pa.ListArray.from_arrays(pa.array(np.searchsorted(unknown, [*starts, len(codes)]), pa.int32()), asked)
             rare = [codes[s : s + n][exact[s : s + n] == 0].view(np.int64) for s, n in zip(starts, sizes)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes), pa.array(np.add.reduceat((exact > 0).astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(gain, starts)), pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "n_tokens", "head_known", "head_score", "gain", "rare"],
+                 pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(gain, starts)), pa.array(rare, pa.list_(pa.int64())), asked],
+                ["doc_id", "n_tokens", "head_known", "head_score", "gain", "rare", "unknown"],
             )
 
-    schema = "doc_id long, n_tokens long, head_known long, head_score double, gain double, rare array<long>"
+    schema = (
+        "doc_id long, n_tokens long, head_known long, head_score double, gain double, rare array<long>, "
+        "unknown array<struct<key: long, word: long, before: long>>"
+    )
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    if least > 1:
+        scored = stored(scored, "scores")
+        found = looked_up_gain(scored, ngrams, least, everything)
+        scored = scored.join(found, "row", "left").withColumn("gain", F.col("gain") + F.coalesce("found", F.lit(0.0)))
     own = ["row", "doc_id", "n_tokens", "head_known", "head_score", "gain"]
     n = F.coalesce("n", F.lit(0))
     joined = (
-        scored.withColumn("row", F.monotonically_increasing_id()).select(*own, F.explode_outer("rare").alias("key"))
+        scored.select(*own, F.explode_outer("rare").alias("key"))
         .join(words.select("key", "n"), "key", "left")
         .withColumn("log", F.when(F.col("key").isNotNull(), F.log10((n + 0.1) / everything)).otherwise(0.0))
     )

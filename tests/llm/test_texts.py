@@ -138,6 +138,20 @@ def test_language_model_base_is_exact(docs, texts, empty):
     assert language_model.score_documents(empty, docs).count() == 0
 
 
+@pytest.mark.parametrize("filter_mb", [language_model.FILTER_MB, 0])
+def test_pairs_seen_once_count(spark, filter_mb):
+    training = spark.createDataFrame([(1, "red fox runs"), (2, "grey owl sleeps")], "doc_id long, text string")
+    asked = spark.createDataFrame([(3, "red fox sleeps"), (4, "fox red"), (5, "")], "doc_id long, text string")
+    got = {r.doc_id: r.score - r.base_score for r in language_model.score_documents(asked, training, filter_mb).collect()}
+    everything = 8 + 0.1 * 8
+    gain = lambda together, before, word: math.log10(0.9 + 0.1 * together / before / ((word + 0.1) / everything))
+    none = math.log10(0.9)
+    # Every text ends with an end token, which also stands before its first word.
+    assert math.isclose(got[3], gain(1, 2, 1) + gain(1, 1, 1) + none + gain(1, 1, 2), rel_tol=1e-9)
+    assert math.isclose(got[4], 3 * none, rel_tol=1e-9)
+    assert math.isclose(got[5], none, rel_tol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented documents: every fifth insults with made-up words, every seventh is shouted."""
