@@ -1,9 +1,11 @@
 """Find license statements by templates with optional and replaceable wording.
 
-A template is a line of words with two kinds of markup: ``[ ... ]`` may be left
-out, and ``*3`` stands for up to three words of any kind. All other wording is
-mandatory and must match word for word. The templates are compiled into one
-automaton over words, which runs from every word that can begin a template.
+A template is a line of words with three kinds of markup: ``[ ... ]`` may be left
+out, of ``( ... | ... )`` one side must stand there, and ``*3`` stands for up to three
+words of any kind. All other wording is mandatory and must match word for word. The
+templates are compiled into one automaton over words, which runs from every word that
+can begin a template. Of the statements that begin at one word the longest counts, so
+"CC BY-NC" is not taken for "CC BY".
 
 Words are runs of digits, letters a-z and characters beyond ASCII, after lowering
 A-Z. Null and empty texts have no words, no places and score 0. Repeated rows
@@ -21,17 +23,68 @@ from pyspark.sql import functions as F
 from clicklens.llm.common import read_table, slices, text_column
 
 # Phrases that mark a license family by themselves.
-BASE_PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
+BASE_PHRASES = {"cc": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
+
+# The terms of each Creative Commons licence, by name and in short.
+NON_COMMERCIAL = "( noncommercial | non commercial )"
+SHARE_ALIKE = "( sharealike | share alike )"
+NO_DERIVATIVES = "( noderivatives | noderivs | no derivatives | no derivs | no derivative works )"
+CC_TERMS = [
+    ("cc-by", "", ""),
+    ("cc-by-nc", NON_COMMERCIAL, "nc"),
+    ("cc-by-sa", SHARE_ALIKE, "sa"),
+    ("cc-by-nd", NO_DERIVATIVES, "nd"),
+    ("cc-by-nc-sa", f"{NON_COMMERCIAL} {SHARE_ALIKE}", "nc sa"),
+    ("cc-by-nc-nd", f"( {NON_COMMERCIAL} {NO_DERIVATIVES} | {NO_DERIVATIVES} {NON_COMMERCIAL} )", "( nc nd | nd nc )"),
+]
+CC_VERSION = "[ version ] ( 1 0 | 2 0 | 2 1 | 2 5 | 3 0 | 4 0 ) [ ( international | unported | generic ) ]"
+
+AS_IS = "( as | “as | ‘as ) ( is | is” | is’ )"
+SOFTWARE = "( software | “software” )"
+
+MIT_TEXT = f"""
+permission is hereby granted free of charge to any person obtaining a copy of this software
+[ and associated documentation files ] [ the {SOFTWARE} ] to deal in the software without restriction
+including without limitation the rights to use copy modify merge publish distribute sublicense and or sell
+copies of the software and to permit persons to whom the software is furnished to do so subject to the
+following conditions
+*1 the above copyright notice and this permission notice [ including the next paragraph ] shall be included in
+all copies or substantial portions of the software
+the software is provided {AS_IS} without warranty of any kind express or implied including but not limited to
+the warranties of merchantability fitness for a particular purpose and ( noninfringement | non infringement )
+in no event shall *12 be liable for any claim damages or other liability whether in an action of contract tort
+or otherwise arising from out of or in connection with the software or the use or other dealings in the software
+"""
+
+# With two, three or four clauses; *1 is a clause's number.
+BSD_TEXT = f"""
+redistribution and use in source and binary forms with or without modification are permitted provided that the
+following conditions are met
+*1 redistributions of source code must retain the above copyright notice this list of conditions and the
+following disclaimer
+*1 redistributions in binary form must reproduce the above copyright notice this list of conditions and the
+following disclaimer in the documentation and or other materials provided with the distribution
+[ *1 all advertising materials mentioning features or use of this software must display the following
+acknowledgement this product includes software developed by *20 ]
+[ *1 ( neither the name of *12 nor the names of *4 contributors may | the name of *12 may not ) be used to endorse
+or promote products derived from this software without specific prior written permission ]
+this software is provided by *16 {AS_IS} and any express or implied warranties including but not limited to the
+implied warranties of merchantability and fitness for a particular purpose are disclaimed
+in no event shall *16 be liable for any direct indirect incidental special exemplary or consequential damages
+including but not limited to procurement of substitute goods or services loss of use data or profits or business
+interruption however caused and on any theory of liability whether in contract strict liability or tort including
+negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of
+such damage
+"""
 
 # Fuller statements: label and template.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license [ version ] 2 0"),
     ("apache-2.0", "apache license version 2 0 [ january 2004 ]"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "creative commons attribution [ *3 ] [ international ] license"),
-    ("cc-by-nc", "cc by nc [ *2 ]"),
-    ("cc-by-nd", "cc by nd [ *2 ]"),
-    ("cc-by-sa", "cc by sa [ *2 ]"),
+    ("bsd", BSD_TEXT),
+    *((label, f"creative commons attribution {terms} ( [ international ] [ public ] license | {CC_VERSION} [ public ] [ license ] )")
+      for label, terms, _ in CC_TERMS),
+    *((label, f"cc by {short} [ {CC_VERSION} ]") for label, _, short in CC_TERMS),
     ("cc0", "cc0 [ 1 0 ] [ universal ]"),
     ("copyright", "copyright [ c ] *6 all rights reserved"),
     ("gpl-2.0", "general public license [ as published by the free software foundation ] [ either ] version 2"),
@@ -39,7 +92,7 @@ TEMPLATES = [
     ("lgpl", "gnu lesser general public license"),
     ("agpl", "gnu affero general public license"),
     ("mit", "[ released ] [ licensed ] under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this *4 [ and associated *3 ] to deal in"),
+    ("mit", MIT_TEXT),
     ("mpl-2.0", "mozilla public license [ version ] [ v ] 2 0"),
 ]
 
@@ -64,12 +117,22 @@ class TemplateAutomaton:
         for label, template in templates:
             state = self._state()
             self.skips[0].add(state)
-            opened = []
+            opened, choices = [], []
             for part in template.split():
                 if part == "[":
                     opened.append(state)
                 elif part == "]":
                     self.skips[opened.pop()].add(state)
+                elif part == "(":
+                    choices.append((state, []))
+                elif part == "|":
+                    choices[-1][1].append(state)
+                    state = choices[-1][0]
+                elif part == ")":
+                    ends = [*choices.pop()[1], state]
+                    state = self._state()
+                    for end in ends:
+                        self.skips[end].add(state)
                 elif part.startswith("*"):
                     passed = [state]
                     for _ in range(int(part[1:])):
@@ -142,8 +205,11 @@ def license_places(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
             for text in text_column(batch):
                 words, found, covered, reached = words_of(text), [], 0, 0
                 for start in [i for i, word in enumerate(words) if word in first]:
-                    here = [(label, end, is_base) for auto, is_base in kinds if words[start] in auto.first
-                            for label, end in auto.matches(words, start).items()]
+                    here = []
+                    for auto, is_base in kinds:
+                        ends = auto.matches(words, start) if words[start] in auto.first else {}
+                        longest = max(ends.values(), default=0)
+                        here += [(label, end, is_base) for label, end in ends.items() if is_base or end == longest]
                     found += [{"label": label, "start": start, "end": end, "base": is_base} for label, end, is_base in here]
                     end = max((end for _, end, _ in here), default=0)
                     covered += max(0, end - max(start, reached))

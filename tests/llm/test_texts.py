@@ -115,7 +115,65 @@ def test_license_places(docs, texts, empty):
     assert licenses.license_summary(empty).count() == 0
 
 
+MIT_LICENSE = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD_LICENSE = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS “AS IS” AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_license_terms_are_mandatory(spark):
+    cc = "Creative Commons Attribution"
+    # The altered conditions are made up for this test.
+    expected = {
+        f"{cc} 4.0 International License": "cc-by",
+        f"{cc} License": "cc-by",
+        f"{cc} 3.0 United States License": "cc-by",
+        f"{cc}-NonCommercial 4.0 International License": "cc-by-nc",
+        f"{cc}-ShareAlike 4.0 International License": "cc-by-sa",
+        f"{cc}-NoDerivatives 4.0 International License": "cc-by-nd",
+        f"{cc}-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        f"{cc}-Noncommercial-No Derivative Works 3.0 Unported License": "cc-by-nc-nd",
+        f"{cc} Sharing Permitted License": "",
+        "CC BY 4.0": "cc,cc-by",
+        "CC BY-NC 4.0": "cc,cc-by-nc",
+        "CC BY-NC-SA 4.0": "cc,cc-by-nc-sa",
+        MIT_LICENSE: "mit",
+        MIT_LICENSE.replace("without restriction", "for good, not evil"): "",
+        MIT_LICENSE.replace("shall be included", "may be left out"): "",
+        BSD_LICENSE: "bsd",
+        BSD_LICENSE.replace("3. Neither", "4. Neither").replace("1. R", "* R"): "bsd",
+        "\n".join(x for x in BSD_LICENSE.split("\n") if not x.startswith(("3. ", "products"))): "bsd",
+        BSD_LICENSE.replace("must retain", "need not retain"): "",
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.license_summary(rows).collect()}
+    assert {text: got[i] for i, text in enumerate(expected)} == expected
+
+
 def test_template_markup():
+    either = licenses.TemplateAutomaton([("x", "a ( b | c d ) e")])
+    assert [either.matches(t.encode().split(), 0).get("x") for t in ("a b e", "a c d e", "a e", "a b c d e")] == [3, 4, None, None]
     auto = licenses.TemplateAutomaton([("x", "a [ b ] *2 c")])
     ends = {t: auto.matches(t.encode().split(), 0).get("x") for t in ("a c", "a b c", "a q r c", "a b q r c", "a q r s c", "b c")}
     assert ends == {"a c": 2, "a b c": 3, "a q r c": 4, "a b q r c": 5, "a q r s c": None, "b c": None}
