@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clicklens.llm.common import read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+BLANK = r"[\x20\x09-\x0D]"
 WEIGHT_CYCLE = 3
 MAX_REPEATS = 3
 GOLDEN = 0.6180339887498949
@@ -93,20 +94,22 @@ def ranked_slots(sources: DataFrame, n_slots: int) -> DataFrame:
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """row, doc_id, source, size of every document, stored so that row numbers stay."""
+def measured(docs: DataFrame, row: str | None = None) -> DataFrame:
+    """row, doc_id, source, size of every document, stored so that row numbers stay.
+
+    ``row`` names a column that numbers the documents already.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size")),
-        "mix-sizes",
-    )
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    return stored(docs.select(number.alias("row"), "doc_id", "source", size.alias("size")), "mix-sizes")
 
 
 def mix(sizes: DataFrame, seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """The mix as pieces (slot, row, first_word, words), and the sources' targets.
+    """The mix as pieces (slot, row, pass, size, first_word, words), and the sources' targets.
 
     ``sizes`` comes from :func:`measured`. Ordered by slot, the pieces are the
-    mixed training stream: ``words`` words of document ``row`` from ``first_word`` on.
+    mixed training stream: ``words`` words of document ``row`` from ``first_word`` on,
+    in the given pass over its source. ``size`` is the whole document's.
     """
     sources = stored(source_targets(sizes).coalesce(1), "mix-sources")
     found = sources.agg(F.max("total").alias("words"), F.count("*").alias("n")).first()
@@ -139,14 +142,14 @@ def mix(sizes: DataFrame, seed: int = 17) -> tuple[DataFrame, DataFrame]:
         .withColumn("end", F.least(begin + F.col("size"), F.col("target_words")))
         .where(begin < end)
         .withColumn("rank", F.explode(F.sequence(F.floor(begin / block), F.floor((end - 1) / block))))
-        .select("row", "source_no", "rank",
+        .select("row", "pass", "size", "source_no", "rank",
                 (F.greatest(begin, slot_begin) - begin).alias("first_word"),
                 (F.least(end, slot_end) - F.greatest(begin, slot_begin)).alias("words"))
     )
     # A source may get a slot or two less than its target asks for; those close the mix.
     slot = F.coalesce("slot", F.lit(n_slots) + F.col("rank")).alias("slot")
     placed = pieces.join(ranked_slots(sources, n_slots), ["source_no", "rank"], "left")
-    return placed.select(slot, "row", "first_word", "words"), sources
+    return placed.select(slot, "row", "pass", "size", "first_word", "words"), sources
 
 
 def mixed_amounts(docs: DataFrame) -> DataFrame:
@@ -165,20 +168,17 @@ def mixed_amounts(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each document repeated as often as the mix takes it, rounded to whole copies.
+    """``docs`` with each document repeated as often as the mix takes it.
 
-    Only the document at which a source's target ends is taken in part. Repeated
-    ids get the copies of the one taken most.
+    The document at which a source's target ends is cut after the last word taken.
     """
-    copies = (
-        mixed_amounts(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_of"))
-        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies")).where("_copies > 0")
-    )
-    return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_of")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
-    )
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
+    pieces, _ = mix(measured(numbered, "_row"))
+    # A pass takes a document from its first word on.
+    copies = pieces.groupBy(F.col("row").alias("_row"), "pass", F.col("size").alias("_size")).agg(F.sum("words").alias("_words")).drop("pass")
+    start = F.concat(F.lit(rf"^(?:{BLANK}*+{WORD}+){{"), F.col("_words").cast("string"), F.lit("}+"))
+    text = F.when(F.col("_words") < F.col("_size"), F.regexp_substr("text", start)).otherwise(F.col("text"))
+    return numbered.join(copies, "_row").withColumn("text", text).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

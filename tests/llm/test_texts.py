@@ -57,6 +57,17 @@ def test_mix_reaches_targets_and_repeats(docs, texts, empty):
     assert mixing.mixed_amounts(empty).count() == 0
 
 
+def test_mixed_documents_are_cut_where_a_target_ends(spark):
+    long = "  ".join(f"w{i}" for i in range(30_000))
+    rows = [(1, long, "a"), (2, long, "b"), (2, "x\ty\n", "b"), (3, " ", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_documents(docs).collect()
+    taken = {s: sum(len(words(r.text)) for r in got if r.source == s) for s in "ab"}
+    assert taken == {"a": 20_001, "b": 40_001}
+    assert all((long + long).startswith(r.text) or r.text == "x\ty\n" for r in got if r.text[0] == "w")
+    assert sum(r.text == long for r in got) == 1
+
+
 def test_bpe_equals_plain_merging(docs, texts, empty):
     coder = bpe.ByteBpe(tokenizer_file(bpe.RANK_FILE))
     got = {r.doc_id: r for r in bpe.encoding_digests(docs, tokenizer_file(bpe.RANK_FILE)).collect()}
