@@ -1,9 +1,11 @@
 """Mix document sources to target weights by a low-discrepancy schedule.
 
 The mix is a sequence of slots of equally many words. Slot ``i`` takes the point
-``frac(i * golden ratio)``; the source whose interval of cumulative weights holds
-the point fills the slot. Such points spread evenly over the unit interval, so
-every stretch of the mix is close to the target weights, not only the whole.
+``i * f mod F``, where ``f / F`` are neighbouring Fibonacci numbers, so close to the
+golden ratio; the source whose interval holds the point fills the slot. Each point
+from 0 to ``F - 1`` comes once, so a source wins as many slots as its interval is long:
+those that its target needs. Such points spread evenly, so every stretch of the mix is
+close to the target weights, not only the whole. Slots beyond all intervals stay empty.
 
 Each source's documents are shuffled by hash and laid end to end; the source's
 slot of rank ``r`` takes words ``r * block_words`` up to ``(r + 1) * block_words``
@@ -27,7 +29,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANK = r"[\x20\x09-\x0D]"
 WEIGHT_CYCLE = 3
 MAX_REPEATS = 3
-GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 4096
 SLOTS_AT_LEAST = 32_768
 CELLS = 4096
@@ -36,7 +37,7 @@ BROADCAST_SOURCES = 50_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """Per source: source_no, source_size, target and its interval of the unit line.
+    """Per source: source_no, source_size, target and target_words.
 
     Sources weigh 1, 2, 3, repeating, in code point order with null last, and share
     all words. A target stops at MAX_REPEATS times its source's size; the excess
@@ -51,7 +52,6 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     before = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     weight_left = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     level = F.when(~F.col("full"), F.col("level"))
-    cumulative = F.sum("target").over(Window.orderBy("source_no"))
     return (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
@@ -63,22 +63,31 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         .withColumn("level", F.max(level).over(everywhere))
         .withColumn("target", F.when(F.col("full"), limit).otherwise(F.col("level") * F.col("weight")).cast("double"))
         .withColumn("target_words", F.round("target").cast("long"))
-        .withColumn("high", F.when(F.col("total") > 0, cumulative / F.col("total")).otherwise(0.0))
-        .withColumn("low", F.when(F.col("total") > 0, (cumulative - F.col("target")) / F.col("total")).otherwise(0.0))
-        .select("source", "source_no", "source_size", "target", "target_words", "low", "high", "total")
+        .select("source", "source_no", "source_size", "target", "target_words", "total")
     )
 
 
-def ranked_slots(sources: DataFrame, n_slots: int) -> DataFrame:
+def ranked_slots(sources: DataFrame, block: int) -> DataFrame:
     """slot, source_no, rank: which source fills each slot, and its how-manieth slot it is."""
-    cells = sources.where(F.col("high") > F.col("low")).select(
+    needed = F.ceil(F.col("target_words") / block)
+    owned = (
+        sources.select("source_no", needed.alias("needed"))
+        .withColumn("high", F.sum("needed").over(Window.orderBy("source_no")))
+        .withColumn("low", F.col("high") - F.col("needed"))
+    )
+    n_slots = owned.agg(F.max("high")).first()[0] or 0
+    step, points = 1, 1
+    while points < n_slots:
+        step, points = points, step + points
+    width = points // CELLS + 1
+    cells = owned.where("needed > 0").select(
         "source_no", "low", "high",
-        F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))).alias("cell"),
+        F.explode(F.sequence(F.floor(F.col("low") / width), F.floor((F.col("high") - 1) / width))).alias("cell"),
     )
     slots = (
-        sources.sparkSession.range(n_slots)
-        .select(F.col("id").alias("slot"), ((F.col("id") + 1) * F.lit(GOLDEN) % 1).alias("point"))
-        .withColumn("cell", F.floor(F.col("point") * CELLS))
+        sources.sparkSession.range(points)
+        .select(F.col("id").alias("slot"), (F.col("id") * F.lit(step) % points).alias("point"))
+        .withColumn("cell", F.floor(F.col("point") / width))
         .join(cells, "cell")
         .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
         .select("slot", "source_no", F.floor(F.col("slot") / BUCKET_ROWS).alias("stretch"))
@@ -115,7 +124,6 @@ def mix(sizes: DataFrame, seed: int = 17) -> tuple[DataFrame, DataFrame]:
     found = sources.agg(F.max("total").alias("words"), F.count("*").alias("n")).first()
     total = found.words or 0
     block = max(1, min(BLOCK_WORDS, total // SLOTS_AT_LEAST))
-    n_slots = -(-total // block)
     known = F.broadcast(sources) if found.n <= BROADCAST_SOURCES else sources
     known = known.withColumnRenamed("source", "of")
     buckets = sizes.count() // BUCKET_ROWS + 1
@@ -146,10 +154,8 @@ def mix(sizes: DataFrame, seed: int = 17) -> tuple[DataFrame, DataFrame]:
                 (F.greatest(begin, slot_begin) - begin).alias("first_word"),
                 (F.least(end, slot_end) - F.greatest(begin, slot_begin)).alias("words"))
     )
-    # A source may get a slot or two less than its target asks for; those close the mix.
-    slot = F.coalesce("slot", F.lit(n_slots) + F.col("rank")).alias("slot")
-    placed = pieces.join(ranked_slots(sources, n_slots), ["source_no", "rank"], "left")
-    return placed.select(slot, "row", "pass", "size", "first_word", "words"), sources
+    placed = pieces.join(ranked_slots(sources, block), ["source_no", "rank"])
+    return placed.select("slot", "row", "pass", "size", "first_word", "words"), sources
 
 
 def mixed_amounts(docs: DataFrame) -> DataFrame:
@@ -168,17 +174,20 @@ def mixed_amounts(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each document repeated as often as the mix takes it.
+    """``docs`` with each document repeated as often as the mix takes it, in the order of the mix.
 
     The document at which a source's target ends is cut after the last word taken.
     """
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
     pieces, _ = mix(measured(numbered, "_row"))
     # A pass takes a document from its first word on.
-    copies = pieces.groupBy(F.col("row").alias("_row"), "pass", F.col("size").alias("_size")).agg(F.sum("words").alias("_words")).drop("pass")
+    copies = (
+        pieces.groupBy(F.col("row").alias("_row"), "pass", F.col("size").alias("_size"))
+        .agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot")).drop("pass")
+    )
     start = F.concat(F.lit(rf"^(?:{BLANK}*+{WORD}+){{"), F.col("_words").cast("string"), F.lit("}+"))
     text = F.when(F.col("_words") < F.col("_size"), F.regexp_substr("text", start)).otherwise(F.col("text"))
-    return numbered.join(copies, "_row").withColumn("text", text).select(*docs.columns)
+    return numbered.join(copies, "_row").withColumn("text", text).orderBy("_slot", "_row").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,17 @@ def test_mixed_documents_are_cut_where_a_target_ends(spark):
     assert sum(r.text == long for r in got) == 1
 
 
+def test_mix_spreads_sources_and_copies(spark):
+    rows = [(i, "one two three four five", "c" if i < 5 else "ab"[i % 2]) for i in range(125)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = mixing.mixed_documents(docs).collect()
+    places = [i for i, r in enumerate(got) if r.source == "c"]
+    assert len(places) == 15
+    for start in range(0, 125, 25):
+        assert 2 <= sum(start <= i < start + 25 for i in places) <= 4
+    assert all(len({got[i].doc_id for i in places[k : k + 5]}) == 5 for k in (0, 5, 10))
+
+
 def test_bpe_equals_plain_merging(docs, texts, empty):
     coder = bpe.ByteBpe(tokenizer_file(bpe.RANK_FILE))
     got = {r.doc_id: r for r in bpe.encoding_digests(docs, tokenizer_file(bpe.RANK_FILE)).collect()}
