@@ -2,11 +2,11 @@
 
 For every dimension the index keeps the rows in segments of similar value. What a
 segment can add to a query's score at most is its impact. A query reads segments by
-falling impact, whatever their dimension, and adds each impact to the rows inside. For
-the dimensions in which a row was not met yet, the impact of the next segment is a
-bound. Rows whose sum lies below the k-th best exact score found so far cannot be among
-the best. The search stops only when few enough rows are left that can; all of these
-are scored exactly, so the result is the true top k.
+falling impact, whatever their dimension, and adds each impact to the rows inside. Once
+all impacts above zero are read, the rest can only lower a row's sum, so the sum bounds
+its score. Rows whose sum lies below the k-th best exact score found so far cannot be
+among the best. The search stops only when few enough rows are left that can; all of
+these are scored exactly, so the result is the true top k.
 
 Components are multiplied by a scale and rounded down first, hence scores are whole
 numbers (below 2^53). Vectors that are null, empty or hold null or non-finite components take
@@ -26,8 +26,8 @@ from clicklens.llm.common import read_table
 from clicklens.llm.integer_vectors import finite, matrix, scaled, search_in_blocks
 
 LEVELS = 32  # segments per dimension
-STOPS = 8  # how often a search asks whether it may stop
-RESCORED = 32  # it stops when one row in so many can still be among the best
+STOPS = 5  # how often a search asks whether it may stop
+RESCORED = 0.25  # it stops when at most this share of the rows can still be among the best
 
 
 class ImpactIndex:
@@ -49,14 +49,10 @@ class ImpactIndex:
 
     def best(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best rows but the query's own, best first."""
-        n, width = self.values.shape
         weight = query[self.dimension]
         impact = np.maximum(weight * self.low, weight * self.high)
-        queue = np.argsort(-impact)
-        sizes = self.ends - self.starts
-        read = np.cumsum(sizes[queue])
-        stops = np.searchsorted(read, n * width * np.arange(1, STOPS + 1) / STOPS) + 1
-        total, met = np.zeros(n), np.zeros(n, np.int64)
+        queue, sizes = np.argsort(-impact), self.ends - self.starts
+        total = np.zeros(len(self.ids))
         open_ = self.ids != query_id
         found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -67,17 +63,17 @@ class ImpactIndex:
             return all_rows[first], all_scores[first]
 
         start = 0
-        for stop in stops:
+        for stop in np.linspace(np.count_nonzero(impact > 0), len(queue), STOPS).astype(int):
             part = queue[start:stop]
-            rows = np.concatenate([self.rows[a:b] for a, b in zip(self.starts[part], self.ends[part])] or [found[:0]])
-            total += np.bincount(rows, np.repeat(impact[part], sizes[part]), n)
-            met += np.bincount(rows, minlength=n)
-            start, last = stop, stop >= len(queue)
-            most = total + (0 if last else (width - met) * impact[queue[stop]])
+            rows = [self.rows[a:b] for a, b in zip(self.starts[part], self.ends[part])]
+            if rows:
+                total += np.bincount(np.concatenate(rows), np.repeat(impact[part], sizes[part]), len(total))
+            start = stop
+            # The most promising rows raise the bar for the others.
             able = np.flatnonzero(open_)
-            found, scores = rescore(able[np.argsort(-most[able])[:k]])
-            able = np.flatnonzero(open_ & (most >= scores[-1])) if len(found) == k else np.flatnonzero(open_)
-            if last or len(able) <= n // RESCORED:
+            found, scores = rescore(able[np.argpartition(-total[able], k)[:k]] if len(able) > k else able)
+            able = np.flatnonzero(open_ & (total >= scores[-1])) if len(found) == k else np.flatnonzero(open_)
+            if stop == len(queue) or len(able) <= RESCORED * len(total):
                 found, scores = rescore(able)
                 break
         return self.ids[found], scores
