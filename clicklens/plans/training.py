@@ -10,7 +10,7 @@ from clicklens.operators import ensemble, models, profile, ranking
 from clicklens.operators import features as feat
 from clicklens.operators import sequences as seq
 from clicklens.plans import common
-from clicklens.sources.store import append_table, dataset_tag, read_if_present, store, table_location
+from clicklens.sources.store import append_table, dataset_tag, input_state, read_if_present, store, table_location
 
 
 def fold_location(spark: SparkSession, data_dir: str, k: int, seed: int) -> str:
@@ -108,8 +108,15 @@ def compact_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         listed, "table_name string, column_name string, declared_type string, stored_type string, nulls long")
 
 
-def model_location(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> str:
-    return table_location(spark, f"models/{dataset_tag(data_dir)}_k{k}_seed{seed}")
+def model_location(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
+                   hash_features: int = models.HASH_FEATURES) -> str:
+    """Where the fold models fitted on the present clicks, catalog and labels lie.
+
+    Changed inputs or parameters give another folder, so older models are never taken for current.
+    """
+    inp = common.inputs(spark, data_dir)
+    state = input_state(inp.clicks, inp.catalog, inp.labels)
+    return table_location(spark, f"models/{dataset_tag(data_dir)}_k{k}_seed{seed}_width{hash_features}_{state}")
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +133,7 @@ def cross_validated_probabilities(spark: SparkSession, data_dir: str, k: int = 5
     labelled = common.labels(inp)
     folds = fold_table(spark, data_dir, k, seed)
     inputs = model_inputs(spark, data_dir) if inputs is None else inputs
-    oof = models.cross_validate(inputs, labelled, folds, model_location(spark, data_dir, k, seed),
+    oof = models.cross_validate(inputs, labelled, folds, model_location(spark, data_dir, k, seed, hash_features),
                                 hash_features=hash_features)
     return store(spark, oof, f"oof_probabilities/{dataset_tag(data_dir)}")
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from datetime import datetime, timezone
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -64,31 +67,32 @@ def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
         return None
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the stored table.
+def store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as a result of the job table ``name`` and return the stored copy.
 
-    Overwrite (not append) keeps reruns idempotent; reading the stored copy back
-    gives later stages a short lineage.
+    Every call writes a folder of its own under the name and none is ever overwritten, so
+    a result stays readable whatever runs later. Reading the stored copy gives later
+    stages a short lineage.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    path = table_location(spark, f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
-
+    writer.parquet(path)
+    return spark.read.parquet(path)
 
-def store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as the job table ``name`` and return the stored copy."""
-    return write_table(df, table_location(spark, name), partition_by)
 
+def input_state(*tables: DataFrame) -> str:
+    """A short name for the files behind ``tables`` as they are now: their paths, sizes and times.
 
-def read_stored(spark: SparkSession, name: str) -> DataFrame | None:
-    return read_if_present(spark, table_location(spark, name))
+    It changes whenever an input is rewritten or extended, so what was fitted on the
+    input before is not taken for current. Only file metadata is read, no columns.
+    """
+    parts = []
+    for table in tables:
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        parts.append(str(tuple(table.select(file.alias("f")).distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("f"))).first())))
+    return hashlib.sha1("".join(parts).encode()).hexdigest()[:12]
 
 
 def dataset_tag(data_dir: str) -> str:
