@@ -14,8 +14,8 @@ def inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 def merged_log(inp: Inputs) -> DataFrame:
-    """Distinct click contents over all releases, partitioned by user."""
-    return cleaning.merged_clicks(inp.clicks)
+    """Distinct click contents over all releases, stored by user."""
+    return inp.user_clicks.select(*cleaning.CLICK_CONTENT)
 
 
 def labels(inp: Inputs) -> DataFrame:
@@ -23,11 +23,9 @@ def labels(inp: Inputs) -> DataFrame:
     return cleaning.labelled_users(inp.labels)
 
 
-def clicks_with_attributes(inp: Inputs, merged: DataFrame | None = None) -> DataFrame:
-    """Merged rows left-joined to the lenient catalog view (malformed text as null)."""
-    merged = merged_log(inp) if merged is None else merged
-    ads = cleaning.catalog_attributes(inp.catalog)
-    return merged.join(ads, "creative_id", "left")
+def clicks_with_attributes(inp: Inputs) -> DataFrame:
+    """Merged rows with the lenient view of their ads (malformed text as null)."""
+    return inp.user_clicks.select(*cleaning.CLICK_CONTENT, *cleaning.AD_ATTRIBUTES)
 
 
 def labelled_clicks_with_attributes(inp: Inputs) -> DataFrame:
@@ -38,13 +36,13 @@ def labelled_clicks_with_attributes(inp: Inputs) -> DataFrame:
 
 def matched_log(inp: Inputs) -> DataFrame:
     """Merged rows whose creative the catalog lists (any release)."""
-    return cleaning.match_clicks(merged_log(inp), inp.catalog)
+    return inp.user_clicks.where("listed").select(*cleaning.CLICK_CONTENT)
 
 
 def matched_with_text(inp: Inputs) -> DataFrame:
     """Matched rows with the catalog's raw attribute text (release ignored)."""
-    ads = cleaning.catalog_text(inp.catalog)
-    return merged_log(inp).join(ads, "creative_id", "inner")
+    text = [F.col(f"{c}_text" if c in cleaning.TEXT_ID_COLUMNS else c).alias(c) for c in cleaning.AD_ATTRIBUTES]
+    return inp.user_clicks.where("listed").select(*cleaning.CLICK_CONTENT, *text)
 
 
 def is_test_users(inp: Inputs) -> DataFrame:

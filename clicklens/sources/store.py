@@ -67,6 +67,11 @@ def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
         return None
 
 
+def new_location(spark: SparkSession, name: str) -> str:
+    """A folder under ``name`` that no other result uses."""
+    return table_location(spark, f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+
+
 def store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
     """Write ``df`` as a result of the job table ``name`` and return the stored copy.
 
@@ -74,7 +79,7 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> D
     a result stays readable whatever runs later. Reading the stored copy gives later
     stages a short lineage.
     """
-    path = table_location(spark, f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+    path = new_location(spark, name)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -82,6 +87,25 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> D
     return spark.read.parquet(path)
 
 
+PUBLISHED = "location string, state string, published_at timestamp"
+
+
+def publish(spark: SparkSession, name: str, location: str, state: str = "") -> None:
+    """Make the complete result at ``location`` the current one of ``name``; earlier ones stay readable.
+
+    ``state`` says what it was made from, see :func:`input_state`.
+    """
+    row = [(location, state, datetime.now(timezone.utc))]
+    append_table(spark.createDataFrame(row, PUBLISHED).coalesce(1), table_location(spark, f"{name}/published"))
+
+
+def published(spark: SparkSession, name: str) -> tuple[str, str] | None:
+    """Location and state of the current result of ``name``, or None before the first."""
+    records = read_if_present(spark, table_location(spark, f"{name}/published"))
+    latest = records and records.orderBy(F.desc("published_at"), F.desc("location")).first()
+    return latest and (latest.location, latest.state)
+
+
 def input_state(*tables: DataFrame) -> str:
     """A short name for the files behind ``tables`` as they are now: their paths, sizes and times.
 

@@ -8,6 +8,8 @@ filter pushdown happen in the scan).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -91,6 +93,13 @@ class Inputs:
     def clicks(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "ad_clicks")
 
+    @cached_property
+    def user_clicks(self) -> DataFrame:
+        """The merged log with ad attributes, stored by user (see :mod:`clicklens.sources.click_store`)."""
+        from clicklens.sources.click_store import user_clicks
+
+        return user_clicks(self)
+
     @property
     def catalog(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "ad_catalog")
