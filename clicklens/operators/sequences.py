@@ -107,11 +107,16 @@ def _probabilities(weights: Column) -> Column:
     )
 
 
+def padded_probabilities(weights, n: int) -> Column:
+    """Weights normalised to sum to 1, or evenly spread when all are 0, padded with 0.0."""
+    return pad(_probabilities(F.col(weights)), n, F.lit(0.0))
+
+
 def click_probabilities(rows: DataFrame, n: int = 80, key: str = "user_id") -> DataFrame:
     """Click counts normalised to sum to 1 over the kept positions, padded with 0.0."""
     kept = keep_rows(rows, n, "last", key).withColumn("_w", click_weight())
     seqs = collect_sequences(kept, ["_w"], key)
-    return seqs.select(key, pad(_probabilities(F.col("_w")), n, F.lit(0.0)).alias("click_times_prob"), "length")
+    return seqs.select(key, padded_probabilities("_w", n).alias("click_times_prob"), "length")
 
 
 def _sample_size(length: Column, seed: int, key: str) -> Column:
@@ -127,17 +132,14 @@ def _per_epoch(seqs: DataFrame, epochs: int) -> DataFrame:
     return out.withColumn("epoch", F.col("epoch").cast("int"))
 
 
-def augment_weighted(rows: DataFrame, epochs: int, seed: int, n: int = 80, key: str = "user_id") -> DataFrame:
-    """Per (user, epoch): k positions drawn without replacement, proportional to click weight.
+def draw_weighted(seqs: DataFrame, seed: int, key: str = "user_id") -> DataFrame:
+    """Add ``k`` and ``positions``: k positions drawn without replacement, proportional to the weights ``_w``.
 
-    Efraimidis-Spirakis: each position gets the key -ln(u)/w and the k smallest
+    ``seqs`` has ``epoch`` and ``len``. Efraimidis-Spirakis: each position gets the key -ln(u)/w and the k smallest
     keys are drawn, in key order; positions of zero weight sort after all
     positive ones (by u), so they are drawn only when the positive ones run out.
     """
-    kept = keep_rows(rows, n, "last", key).withColumn("_w", click_weight())
-    seqs = collect_sequences(kept, ["_w", "creative_id"], key)
-    ep = _per_epoch(seqs, epochs).withColumn("len", F.col("length"))
-    ep = ep.withColumn("k", _sample_size(F.col("len"), seed, key))
+    ep = seqs.withColumn("k", _sample_size(F.col("len"), seed, key))
     keys = F.transform(
         F.sequence(F.lit(0), F.col("len") - 1),
         lambda i: F.struct(
@@ -149,7 +151,14 @@ def augment_weighted(rows: DataFrame, epochs: int, seed: int, n: int = 80, key:
         ),
     )
     drawn = F.transform(F.slice(F.array_sort(keys), 1, F.col("k")), lambda s: s["pos"].cast("int"))
-    ep = ep.withColumn("positions", F.when(F.col("k") > 0, drawn).otherwise(F.array().cast("array<int>")))
+    return ep.withColumn("positions", F.when(F.col("k") > 0, drawn).otherwise(F.array().cast("array<int>")))
+
+
+def augment_weighted(rows: DataFrame, epochs: int, seed: int, n: int = 80, key: str = "user_id") -> DataFrame:
+    """Per (user, epoch): a click-weighted draw from the user's last ``n`` positions, see :func:`draw_weighted`."""
+    kept = keep_rows(rows, n, "last", key).withColumn("_w", click_weight())
+    seqs = collect_sequences(kept, ["_w", "creative_id"], key)
+    ep = draw_weighted(_per_epoch(seqs, epochs).withColumn("len", F.col("length")), seed, key)
     return ep.select(
         key, "epoch", F.col("len").cast("int").alias("len"), "k", "positions",
         F.transform("positions", lambda p: F.element_at("creative_id", p + 1)).alias("creative_id"),
