@@ -177,9 +177,9 @@ def test_license_terms_are_mandatory(spark):
         f"{cc}-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
         f"{cc}-Noncommercial-No Derivative Works 3.0 Unported License": "cc-by-nc-nd",
         f"{cc} Sharing Permitted License": "",
-        "CC BY 4.0": "cc,cc-by",
-        "CC BY-NC 4.0": "cc,cc-by-nc",
-        "CC BY-NC-SA 4.0": "cc,cc-by-nc-sa",
+        "CC BY 4.0": "cc-by",
+        "CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
         MIT_LICENSE: "mit",
         MIT_LICENSE.replace("without restriction", "for good, not evil"): "",
         MIT_LICENSE.replace("shall be included", "may be left out"): "",
