@@ -175,7 +175,8 @@ def association_matrix(df: DataFrame, columns, nominal=(), use_theil: bool = Fal
 
     Two nominal columns get Cramer's V (or, with ``use_theil``, U(row given col));
     a nominal and a continuous column the correlation ratio with the nominal as
-    category; two continuous columns Pearson's r.  The diagonal is 1.
+    category; two continuous columns Pearson's r.  The diagonal is 1 and names the
+    statistic of two columns of its role.
     """
     columns = list(columns)
     nominal = set(nominal)
@@ -191,8 +192,9 @@ def association_matrix(df: DataFrame, columns, nominal=(), use_theil: bool = Fal
             else:
                 cc.append((a, b))
     spark = df.sparkSession
+    of_nominal = "theils_u" if use_theil else "cramers_v"
     parts = [
-        spark.createDataFrame([(c, c, "identity", 1.0) for c in columns],
+        spark.createDataFrame([(c, c, of_nominal if c in nominal else "pearson", 1.0) for c in columns],
                               "row_column string, col_column string, measure string, value double")
     ]
     if nn:

@@ -12,8 +12,7 @@ date from it, each surviving a stop and restart through its checkpoint folder:
 
 Rows may arrive at any time, so no watermark drops any.  The first two jobs keep no
 state: each batch stores its own distinct rows as one version of a table
-(:mod:`clicklens.streaming.keyed_table`), and readers combine the versions.  The
-third keeps each user's days and creatives in Spark's state store.
+(:mod:`clicklens.streaming.keyed_table`).  The third keeps each user's days and creatives in Spark's state store.
 """
 
 from __future__ import annotations
@@ -75,26 +74,38 @@ def merged_log(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def start_daily_activity(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Store each batch's distinct click rows with their latest arrival as a version of ``table``."""
+    """Keep per (user, day) the distinct click rows, their total clicks and the latest arrival.
+
+    A batch first adds its distinct rows to those under ``table``/rows. The keys it touches
+    are then computed anew from all rows of their days and merged into ``table``/activity, so
+    a replayed batch and a row that comes again change nothing.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy(*ACTIVITY_KEY, "creative_id", "click_times")
-        keyed_table.merge_batch(rows.agg(F.max("logged_at").alias("last_logged_at")), batch_id, table)
+        spark = batch.sparkSession
+        arrived = _latest_arrivals(batch, "logged_at").sortWithinPartitions("time")
+        keyed_table.merge_batch(arrived, batch_id, f"{table}/rows")
+        rows = keyed_table.versions(spark, f"{table}/rows")
+        touched = rows.where(F.col(keyed_table.VERSION) == batch_id).select(*ACTIVITY_KEY).distinct()
+        days = [r.time for r in touched.select("time").distinct().collect()]  # at most the log's days
+        distinct = _latest_arrivals(rows.where(F.col("time").isin(days)).join(touched, ACTIVITY_KEY, "left_semi"), "last_logged_at")
+        keyed_table.merge_batch(distinct.groupBy(*ACTIVITY_KEY).agg(
+            F.count("*").alias("records"),
+            F.sum(F.col("click_times").cast("long")).alias("total_clicks"),
+            F.max("last_logged_at").alias("last_logged_at"),
+        ), batch_id, f"{table}/activity")
 
     return _start(stream, sink, checkpoint, once, "append")
 
 
+def _latest_arrivals(rows: DataFrame, arrival: str) -> DataFrame:
+    """One row per click content with its latest arrival."""
+    return rows.groupBy(*ACTIVITY_KEY, "creative_id", "click_times").agg(F.max(arrival).alias("last_logged_at"))
+
+
 def daily_activity(spark: SparkSession, table: str) -> DataFrame | None:
-    """Per (user, day): distinct click rows, total clicks and latest arrival over all batches."""
-    rows = keyed_table.versions(spark, table)
-    if rows is None:
-        return None
-    distinct = rows.groupBy(*ACTIVITY_KEY, "creative_id", "click_times").agg(F.max("last_logged_at").alias("last_logged_at"))
-    return distinct.groupBy(*ACTIVITY_KEY).agg(
-        F.count("*").alias("records"),
-        F.sum(F.col("click_times").cast("long")).alias("total_clicks"),
-        F.max("last_logged_at").alias("last_logged_at"),
-    )
+    """The activity table: the latest value of every (user, day)."""
+    return keyed_table.current(spark, f"{table}/activity", ACTIVITY_KEY, ["records", "total_clicks", "last_logged_at"])
 
 
 def feature_updates(stream: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def test_association_matrix_roles(table):
     out = assoc.association_matrix(table, ["x", "y", "m", "w"], nominal=["x", "y"])
     got = {(r["row_column"], r["col_column"]): (r["measure"], r["value"]) for r in out.collect()}
     assert len(got) == 16
-    assert got[("x", "x")] == ("identity", 1.0)
+    assert got[("x", "x")] == ("cramers_v", 1.0)
     assert got[("x", "y")][0] == "cramers_v"
     assert got[("m", "x")][0] == "correlation_ratio"
     assert got[("m", "x")][1] == pytest.approx(0.912532, abs=1e-6)
