@@ -19,24 +19,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _pairs_long(df: DataFrame, pairs, x_name="x", y_name="y", y_type="string") -> DataFrame:
-    """Rows (pid, x, y) for every input row and requested pair.
-
-    Nominal values travel as text, because long ids do not fit a double.
-    """
+def _pairs_long(df: DataFrame, pairs, x_name="x", y_name="y", x_type="string", y_type="string") -> DataFrame:
+    """Rows (pid, x, y) for every input row and requested pair, with values of the given types."""
     structs = [
-        F.struct(
-            F.lit(i).alias("pid"),
-            F.col(a).cast("string").alias(x_name),
-            F.col(b).cast(y_type).alias(y_name),
-        )
+        F.struct(F.lit(i).alias("pid"), F.col(a).cast(x_type).alias(x_name), F.col(b).cast(y_type).alias(y_name))
         for i, (a, b) in enumerate(pairs)
     ]
     return df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def _category_type(df: DataFrame, columns) -> str:
+    """One type that tells apart the values of all ``columns``: whole numbers if they are, else text."""
+    return "bigint" if all(isinstance(df.schema[c].dataType, T.IntegralType) for c in columns) else "string"
+
+
 def _pair_names(df: DataFrame, pairs, left: str, right: str) -> DataFrame:
     spark = df.sparkSession
     return spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], f"pid int, {left} string, {right} string")
@@ -44,12 +43,13 @@ def _pair_names(df: DataFrame, pairs, left: str, right: str) -> DataFrame:
 
 def contingency(df: DataFrame, pairs) -> DataFrame:
     """Observed cells (pid, x, y, c) with row (cx), column (cy) and pair (n) totals."""
-    cells = _pairs_long(df, pairs).groupBy("pid", "x", "y").agg(F.count(F.lit(1)).alias("c"))
-    # Contingency tables are small (distinct value pairs), so windows over them are cheap.
+    kind = _category_type(df, {c for pair in pairs for c in pair})
+    cells = _pairs_long(df, pairs, x_type=kind, y_type=kind).groupBy("pid", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    totals = cells.groupBy("pid").agg(F.sum("c").alias("n"))
     return (
         cells.withColumn("cx", F.sum("c").over(Window.partitionBy("pid", "x")))
         .withColumn("cy", F.sum("c").over(Window.partitionBy("pid", "y")))
-        .withColumn("n", F.sum("c").over(Window.partitionBy("pid")))
+        .join(totals, "pid")
     )
 
 
@@ -78,8 +78,9 @@ def theils_u(df: DataFrame, pairs) -> DataFrame:
     """Theil's uncertainty coefficient U(x given y) for each ordered pair."""
     h = _entropies(df, pairs).withColumn(
         "u",
+        # Clamped, as rounding may leave [0, 1] by a hair.
         F.when(F.col("h_x") == 0, F.lit(1.0)).otherwise(
-            (F.col("h_x") - F.col("h_x_given_y")) / F.col("h_x")
+            F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("h_x") - F.col("h_x_given_y")) / F.col("h_x")))
         ),
     )
     return _pair_names(df, pairs, "x_column", "y_column").join(h, "pid", "left").select(
@@ -125,7 +126,7 @@ def cramers_v(df: DataFrame, pairs) -> DataFrame:
 
 
 def _eta(df: DataFrame, pairs) -> DataFrame:
-    long = _pairs_long(df, pairs, "cat", "m", "double")
+    long = _pairs_long(df, pairs, "cat", "m", _category_type(df, {c for c, _ in pairs}), "double")
     groups = long.groupBy("pid", "cat").agg(
         F.count(F.lit(1)).alias("nc"), F.avg("m").alias("mc"), F.var_pop("m").alias("vc"),
         F.min("m").alias("low"), F.max("m").alias("high"),
@@ -156,7 +157,7 @@ def correlation_ratio(df: DataFrame, pairs) -> DataFrame:
 
 def pearson(df: DataFrame, pairs) -> DataFrame:
     """Pearson's r from population moments, null when either column is constant."""
-    long = _pairs_long(df, pairs)
+    long = _pairs_long(df, pairs, x_type="double", y_type="double")
     m = long.groupBy("pid").agg(
         F.covar_pop("x", "y").alias("cov"),
         F.stddev_pop("x").alias("sx"),

@@ -173,14 +173,14 @@ def equal_width_histogram(values: DataFrame, col: str, group: str, bins: int = 1
 def box_stats(values: DataFrame, col: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count."""
     q = values.agg(F.percentile(F.col(col).cast("double"), [0.25, 0.5, 0.75]).alias("q")).first()["q"]
-    q1, med, q3 = q
-    iqr = q3 - q1
-    lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+    # Without values all figures are null and there are no outliers.
+    q1, med, q3 = (F.lit(x).cast("double") for x in q or [None] * 3)
+    lo_fence, hi_fence = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     x = F.col(col).cast("double")
     return values.agg(
-        F.lit(q1).alias("q1"),
-        F.lit(med).alias("median"),
-        F.lit(q3).alias("q3"),
+        q1.alias("q1"),
+        med.alias("median"),
+        q3.alias("q3"),
         F.min(F.when(x >= lo_fence, x)).alias("low_whisker"),
         F.max(F.when(x <= hi_fence, x)).alias("high_whisker"),
         F.count_if((x < lo_fence) | (x > hi_fence)).alias("outliers"),
@@ -192,7 +192,7 @@ def tail_share(values: DataFrame, col: str, cutoff: int = 52) -> DataFrame:
     return values.agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col(col) >= cutoff).alias("heavy_users"),
-        (F.count_if(F.col(col) >= cutoff) / F.count(F.lit(1))).alias("share"),
+        F.try_divide(F.count_if(F.col(col) >= cutoff), F.count(F.lit(1))).alias("share"),
     )
 
 
