@@ -46,15 +46,22 @@ class Memo(dict):
     """A dict that computes missing values and starts afresh when it is full.
 
     Texts repeat most of their words, so ``map(memo.__getitem__, words)`` runs at
-    the speed of a dict lookup. The entry limit and the key length bound memory.
+    the speed of a dict lookup. The entry limit and the key length bound memory. Python
+    workers outlive a stage, so a memo that starts to fill empties the one before it.
     """
 
+    in_use: Memo | None = None
+
     def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
 
     def __missing__(self, key):
+        if Memo.in_use is not self:
+            if Memo.in_use is not None:
+                Memo.in_use.clear()
+            Memo.in_use = self
         value = self.compute(key)
         if len(key) <= LONGEST_MEMO_KEY:
             if len(self) >= self.limit:

@@ -53,14 +53,18 @@ def components(edges: DataFrame) -> DataFrame:
     )
 
 
-def paired_blocks(rows: DataFrame, group: list[str], row: str, most: int) -> DataFrame:
+def paired_blocks(rows: DataFrame, group: list[str], row: str, most: int, size: str | None = None, most_size: int = 1) -> DataFrame:
     """Copy the rows of each group so that any two of them meet in some pair of blocks.
 
     A group is dealt by hash into blocks of about ``most`` rows; ``low`` and ``high``
     name a pair of blocks, ``block`` the row's own. A group of one block stays whole,
     so only large groups are copied, and no task needs more than two blocks at once.
+    Where rows differ much, ``size`` names their size, and a block holds about ``most_size`` of it.
     """
-    counts = stored(rows.groupBy(*group).agg(F.ceil(F.count("*") / most).alias("blocks")), "group-sizes")
+    blocks = F.ceil(F.count("*") / most)
+    if size:
+        blocks = F.greatest(blocks, F.least(F.count("*"), F.ceil(F.sum(size) / most_size)))
+    counts = stored(rows.groupBy(*group).agg(blocks.alias("blocks")), "group-sizes")
     counts = F.broadcast(counts) if counts.count() <= BROADCAST_GROUPS else counts
     return (
         rows.join(counts, group)

@@ -38,6 +38,7 @@ PERCENT = 85
 FEWEST_CELLS = 64
 PER_CELL = 16
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
 LEAF = 16
 COLUMNS_AT_ONCE = 4096
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -196,8 +197,11 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def exact_edges(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges (a, b) that join exactly the sets which links connect, from (node, component)."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(clusters, "node")
+    """Edges (a, b) that join exactly the sets which links connect, from (node, component, n_shingles).
+
+    Clusters are dealt into blocks before the texts join them, so that texts move no further than needed.
+    """
+    dealt = paired_blocks(clusters, ["component"], "node", BLOCK, "n_shingles", BLOCK_SHINGLES)
     keys = ["component", "low", "high"]
 
     def compare(batches):
@@ -216,7 +220,7 @@ def exact_edges(clusters: DataFrame, docs: DataFrame, words: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[hung]), pa.array(ids[root[hung]])], ["a", "b"])
 
     return (
-        paired_blocks(texts, ["component"], "node", BLOCK).select(*keys, "node", "text")
+        docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(dealt, "node").select(*keys, "node", "text")
         .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
     )
 
@@ -229,7 +233,8 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     copies = stored(filled.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first").distinct(), "copies")
     single = copies.where("doc_id = first").select("doc_id").distinct()
     sets = filled.join(single, "doc_id", "left_semi")
-    clusters = components(candidate_edges(sets, percent))
+    clusters = components(candidate_edges(sets, percent)).join(
+        sets.select(F.col("doc_id").alias("node"), "n_shingles").dropDuplicates(["node"]), "node")
     links = exact_edges(clusters, docs, words, percent)
     same = copies.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(links.union(same)).withColumnRenamed("node", "doc_id")
