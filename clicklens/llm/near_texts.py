@@ -38,7 +38,7 @@ PERCENT = 85
 FEWEST_CELLS = 64
 PER_CELL = 16
 BLOCK = 512
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 18
 LEAF = 16
 COLUMNS_AT_ONCE = 4096
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
