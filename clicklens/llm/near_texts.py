@@ -201,8 +201,9 @@ def exact_edges(clusters: DataFrame, docs: DataFrame, words: int, percent: int)
 
     Clusters are dealt into blocks before the texts join them, so that texts move no further than needed.
     """
-    dealt = paired_blocks(clusters, ["component"], "node", BLOCK, "n_shingles", BLOCK_SHINGLES)
     keys = ["component", "low", "high"]
+    # Stored, so that Spark knows its size and need not move all texts to join a small table.
+    dealt = stored(paired_blocks(clusters, ["component"], "node", BLOCK, "n_shingles", BLOCK_SHINGLES).select("node", *keys), "dealt-clusters")
 
     def compare(batches):
         for rows in whole_groups(slices(batches, 64), keys):
