@@ -11,7 +11,7 @@ looked up by a join with the stored counts.
 
 A token's probability mixes the pair's relative frequency with the word's own, which
 is smoothed so that unknown words have one too. Frequent words' exact counts are
-broadcast (a fixed number); the other words of a document are looked up by a join.
+broadcast (at most ``FREQUENT_WORDS``); the other words of a document are looked up by a join.
 
 Words are lower-cased (A-Z) and parted at ASCII white space; each text ends with an
 end token. Null and empty texts are that token alone. Without training text every
@@ -36,8 +36,8 @@ PROBES = 4
 SEGMENT_BITS = 1 << 23  # 1 MB
 FILTER_MB = 128
 BITS_PER_ENTRY = 10
-FREQUENT_WORDS = 100_000
-PAIR_WEIGHT = 0.1
+FREQUENT_WORDS = 500_000  # 8 MB
+PAIR_WEIGHT = 0.5
 TOKENS_AT_ONCE = 4_000_000
 HELD_OUT = 10
 
@@ -169,9 +169,9 @@ def build_filter(ngrams: DataFrame, filter_mb: int = FILTER_MB) -> tuple[np.ndar
         if segment is not None:
             yield done()
 
-    segment = F.pmod("key", F.lit(segments)).alias("segment")  # a power of two, so the sign does not matter
-    rows = ngrams.where(level >= least).select(segment, "key", level.alias("level"))
-    made = rows.repartition("segment").sortWithinPartitions("segment").select("key", "level").mapInArrow(fill, "segment int, bits binary")
+    segment = F.pmod("key", F.lit(segments))  # a power of two, so the sign does not matter
+    rows = ngrams.where(level >= least).select("key", level.alias("level"))
+    made = rows.repartition(segment).sortWithinPartitions(segment).mapInArrow(fill, "segment int, bits binary")
     whole = np.zeros(segments * SEGMENT_BITS // 8, np.uint8)
     for row in made.toLocalIterator():
         start = row.segment * SEGMENT_BITS // 8
@@ -179,6 +179,24 @@ def build_filter(ngrams: DataFrame, filter_mb: int = FILTER_MB) -> tuple[np.ndar
     return whole, least
 
 
+def words_by_frequency(words: DataFrame) -> tuple[int, int, DataFrame, DataFrame]:
+    """Number of tokens, number of words, and the frequent and the other rows of (key, n).
+
+    Counts are split at an eighth of a power of two, so that no sort is needed and ties stay together.
+    """
+    step = F.floor(8 * F.log2("n"))
+    steps = words.groupBy(step.alias("step")).agg(F.sum("n").alias("tokens"), F.count("*").alias("kinds")).collect()
+    room, least = FREQUENT_WORDS, None
+    for row in sorted(steps, reverse=True):
+        room -= row.kinds
+        if room < 0:
+            break
+        least = row.step
+    frequent = F.lit(False) if least is None else step >= least
+    words = words.select("key", "n")
+    return sum(row.tokens for row in steps), sum(row.kinds for row in steps), words.where(frequent), words.where(~frequent)
+
+
 def looked_up_gain(scored: DataFrame, ngrams: DataFrame, least: int, everything: float) -> DataFrame:
     """row and found: what the trained pairs among the ``unknown`` ones add to the score."""
     words = ngrams.where("not pair")
@@ -199,14 +217,13 @@ def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTE
     """
     ngrams = stored(count_ngrams(training), "ngrams")
     words = ngrams.where("not pair")
-    sizes = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("kinds")).first()
-    total, kinds = sizes.tokens or 0, sizes.kinds
+    total, kinds, frequent, rare_words = words_by_frequency(words)
     everything = total + 0.1 * (kinds + 1)
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).select("key", "n").toPandas()
-    keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
+    frequent = frequent.toArrow()
+    keys = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     context = docs.sparkSession.sparkContext
-    known = context.broadcast((keys[order], frequent["n"].to_numpy(np.int64)[order]))
+    known = context.broadcast((keys[order], frequent["n"].to_numpy()[order]))
     # A word of a trained pair occurs at least once, so single words need no entry for that.
     made, least = build_filter(ngrams.where("pair or n > 1"), filter_mb)
     bits = context.broadcast(made)
@@ -262,24 +279,22 @@ def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTE
         "unknown array<struct<key: long, word: long, before: long>>"
     )
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
-    if least > 1:
-        scored = stored(scored, "scores")
-        found = looked_up_gain(scored, ngrams, least, everything)
-        scored = scored.join(found, "row", "left").withColumn("gain", F.col("gain") + F.coalesce("found", F.lit(0.0)))
-    own = ["row", "doc_id", "n_tokens", "head_known", "head_score", "gain"]
+    # Stored, so that only row numbers and keys are moved to look words up, and no text is scored again.
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     n = F.coalesce("n", F.lit(0))
-    joined = (
-        scored.select(*own, F.explode_outer("rare").alias("key"))
-        .join(words.select("key", "n"), "key", "left")
-        .withColumn("log", F.when(F.col("key").isNotNull(), F.log10((n + 0.1) / everything)).otherwise(0.0))
-    )
-    base = F.col("head_score") + F.col("log")
-    return (
-        joined.groupBy(*own).agg(F.sum("log").alias("log"), F.count("n").alias("rare_known"))
-        .select("doc_id", "n_tokens", (F.col("head_known") + F.col("rare_known")).alias("n_known"),
-                F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    looked_up = (
+        scored.select("row", F.explode("rare").alias("key")).join(rare_words, "key", "left")
+        .groupBy("row").agg(F.sum(F.log10((n + 0.1) / everything)).alias("log"), F.count("n").alias("rare_known"))
     )
+    result = scored.drop("rare", "unknown").join(looked_up, "row", "left")
+    gain = F.col("gain")
+    if least > 1:
+        result = result.join(looked_up_gain(scored, ngrams, least, everything), "row", "left")
+        gain += F.coalesce("found", F.lit(0.0))
+    base = F.col("head_score") + F.coalesce("log", F.lit(0.0))
+    return result.select(
+        "doc_id", "n_tokens", (F.col("head_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,10 +180,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
     pieces, _ = mix(measured(numbered, "_row"))
-    # A pass takes a document from its first word on.
-    copies = (
+    # A pass takes a document from its first word on. Stored, so that Spark knows the
+    # table's size and moves texts only once while it is small enough to broadcast.
+    copies = stored(
         pieces.groupBy(F.col("row").alias("_row"), "pass", F.col("size").alias("_size"))
-        .agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot")).drop("pass")
+        .agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot")).drop("pass"),
+        "mix-copies",
     )
     start = F.concat(F.lit(rf"^(?:{BLANK}*+{WORD}+){{"), F.col("_words").cast("string"), F.lit("}+"))
     text = F.when(F.col("_words") < F.col("_size"), F.regexp_substr("text", start)).otherwise(F.col("text"))

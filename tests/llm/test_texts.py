@@ -224,14 +224,32 @@ def test_pairs_seen_once_count(spark, filter_mb):
     asked = spark.createDataFrame([(3, "red fox sleeps"), (4, "fox red"), (5, "")], "doc_id long, text string")
     got = {r.doc_id: r.score - r.base_score for r in language_model.score_documents(asked, training, filter_mb).collect()}
     everything = 8 + 0.1 * 8
-    gain = lambda together, before, word: math.log10(0.9 + 0.1 * together / before / ((word + 0.1) / everything))
-    none = math.log10(0.9)
+    weight = language_model.PAIR_WEIGHT
+    gain = lambda together, before, word: math.log10(1 - weight + weight * together / before / ((word + 0.1) / everything))
+    none = math.log10(1 - weight)
     # Every text ends with an end token, which also stands before its first word.
     assert math.isclose(got[3], gain(1, 2, 1) + gain(1, 1, 1) + none + gain(1, 1, 2), rel_tol=1e-9)
     assert math.isclose(got[4], 3 * none, rel_tol=1e-9)
     assert math.isclose(got[5], none, rel_tol=1e-9)
 
 
+def test_pairs_improve_scores_of_unseen_text(spark, sf0001):
+    """Documents that the model has not seen are likelier with pairs than without."""
+    scores = language_model.language_model_scores(spark, sf0001).where("held_out")
+    with_pairs, without = scores.selectExpr("sum(score)", "sum(base_score)").first()
+    assert with_pairs > 0.95 * without
+
+
+@pytest.mark.parametrize("room", [0, 3, 5])
+def test_rare_words_are_looked_up(spark, monkeypatch, room):
+    """Scores do not depend on how many words' counts are broadcast."""
+    docs = spark.createDataFrame([(i, "a a a b b c d " * i + f"e{i}") for i in range(1, 6)], "doc_id long, text string")
+    ask = lambda: {r.doc_id: (r.n_known, round(r.base_score, 9)) for r in language_model.score_documents(docs, docs.where("doc_id < 5")).collect()}
+    expected = ask()
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", room)
+    assert ask() == expected
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented documents: every fifth insults with made-up words, every seventh is shouted."""
