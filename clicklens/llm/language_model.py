@@ -20,15 +20,12 @@ word is unknown. Repeated rows each get their own score.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm.common import Memo, id_remainder, read_table, slices, stored, text_column
+from clicklens.llm.common import id_remainder, read_table, slices, stored, text_column
 from clicklens.llm.near_texts import LOWER
 
 END = 1  # the end token's code
@@ -42,26 +39,42 @@ TOKENS_AT_ONCE = 4_000_000
 HELD_OUT = 10
 
 
-@lru_cache(maxsize=1)
-def word_codes() -> Memo:
-    return Memo(lambda word: xxhash.xxh3_64_intdigest(word, 3))
-
-
-def tokens(text: str) -> np.ndarray:
-    """64-bit codes of the words and the end token."""
-    words = [word for word in text.encode().translate(LOWER).split(b" ") if word]
-    codes = np.empty(len(words) + 1, np.uint64)
-    codes[:-1] = np.fromiter(map(word_codes().__getitem__, words), np.uint64, len(words))
-    codes[-1] = END
-    return codes
-
-
 def scrambled(keys: np.ndarray, number: int) -> np.ndarray:
     mixed = (keys ^ np.uint64(number * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
 
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
+STRETCH = 1 << 16
+POWERS, INVERSE_POWERS = (np.cumprod(np.r_[np.uint64(1), np.full(STRETCH - 1, f, np.uint64)]) for f in (FACTOR, INVERSE))
+LETTERS = scrambled(np.arange(1, 257, dtype=np.uint64), 1)
+
+
+def tokens(text: str) -> np.ndarray:
+    """64-bit codes of the words and the end token.
+
+    A word's code is a polynomial in ``FACTOR`` over its letters' numbers, so running sums
+    over the text give all words' codes at once; dividing by the factor's power at the
+    word's start makes it the same everywhere. The text is read in stretches of bounded size.
+    """
+    letters = np.frombuffer(text.encode().translate(LOWER), np.uint8)
+    edges = np.flatnonzero(np.diff(letters == 32, prepend=True, append=True))  # starts and ends in turn
+    sums, before = np.zeros(len(edges), np.uint64), np.zeros(1, np.uint64)
+    stretches = range(0, len(letters), STRETCH)
+    cuts = np.searchsorted(edges, [*stretches, len(letters)], side="right")
+    for start, first, end in zip(stretches, cuts, cuts[1:]):
+        part = letters[start : start + STRETCH]
+        running = np.cumsum(LETTERS[part] * POWERS[: len(part)]) * np.uint64(pow(FACTOR, start, 2**64)) + before
+        sums[first:end] = running[edges[first:end] - start - 1]
+        before = running[-1:]
+    starts = edges[::2]
+    shift = np.array([pow(INVERSE, start, 2**64) for start in stretches], np.uint64)
+    codes = (sums[1::2] - sums[::2]) * INVERSE_POWERS[starts % STRETCH] * shift[starts // STRETCH]
+    return np.append(scrambled(codes, 0), np.uint64(END))
+
+
 def pairs(codes: np.ndarray) -> np.ndarray:
     """Keys of each token with the one before it; the first follows an end."""
     before = np.concatenate([np.array([END], np.uint64), codes[:-1]])
@@ -81,26 +94,33 @@ class CountFilter:
 
     @staticmethod
     def segment(keys: np.ndarray, segments: int) -> np.ndarray:
-        return (keys % np.uint64(segments)).astype(np.int64)
+        return (keys & np.uint64(segments - 1)).view(np.int64)
 
     @staticmethod
-    def places(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-        return (scrambled(keys, 2 + level * PROBES + probe) % np.uint64(SEGMENT_BITS)).astype(np.int64)
+    def places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """A key's first place in its segment at ``level``, and the way from each of its places to the next."""
+        mixed = scrambled(keys, 2 + level)
+        return (mixed & np.uint64(SEGMENT_BITS - 1)).view(np.int64), (mixed >> np.uint64(40) | np.uint64(1)).view(np.int64)
 
     def has(self, keys: np.ndarray, level: int) -> np.ndarray:
-        found = np.ones(len(keys), bool)
-        start = self.segment(keys, self.segments) * SEGMENT_BITS
-        for probe in range(PROBES):
-            at = start[found] + self.places(keys[found], level, probe)
-            found[found] = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+        """Which of ``keys`` have an entry for ``level``, by position."""
+        found = np.arange(len(keys))
+        start = self.segment(keys, self.segments) * (SEGMENT_BITS // 8)
+        place, way = self.places(keys, level)
+        for _ in range(PROBES):
+            hit = np.flatnonzero(self.bits[start + (place >> 3)] >> (place & 7).astype(np.uint8) & 1)
+            if len(hit) < len(found):
+                found, start, place, way = found[hit], start[hit], place[hit], way[hit]
+            place = place + way & SEGMENT_BITS - 1
         return found
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate counts; 0 for keys that are not stored."""
-        level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        level, open_, number = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(open_):
-            open_ = open_[self.has(keys[open_], int(level[open_[0]]) + 1)]
-            level[open_] += 1
+            number += 1
+            open_ = open_[self.has(keys[open_], number)]
+            level[open_] = number
         return np.where(level < self.least, 0.0, np.where(level > 1, 1.5 * 2.0 ** (level - 1), 1.0))
 
 
@@ -164,8 +184,10 @@ def build_filter(ngrams: DataFrame, filter_mb: int = FILTER_MB) -> tuple[np.ndar
                     segment, bits = own, np.zeros(SEGMENT_BITS, bool)
                 here, high = keys[places == own], top[places == own]
                 for level in range(1, int(high.max()) + 1):
-                    for probe in range(PROBES):
-                        bits[CountFilter.places(here[high >= level], level, probe)] = True
+                    place, way = CountFilter.places(here[high >= level], level)
+                    for _ in range(PROBES):
+                        bits[place] = True
+                        place = place + way & SEGMENT_BITS - 1
         if segment is not None:
             yield done()
 
@@ -247,8 +269,9 @@ def score_documents(docs: DataFrame, training: DataFrame, filter_mb: int = FILTE
             starts = np.cumsum(sizes) - sizes
             codes = np.concatenate(texts)
             if len(head):
-                at = np.minimum(np.searchsorted(head, codes), len(head) - 1)
-                exact = np.where(head[at] == codes, head_counts[at], 0)
+                kinds, kind = np.unique(codes, return_inverse=True)
+                at = np.minimum(np.searchsorted(head, kinds), len(head) - 1)
+                exact = np.where(head[at] == kinds, head_counts[at], 0)[kind]
             else:
                 exact = np.zeros(len(codes), np.int64)
             logs = np.where(exact > 0, np.log10((exact + 0.1) / everything), 0.0)

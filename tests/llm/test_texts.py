@@ -201,6 +201,21 @@ def test_template_markup():
     assert ends == {"a c": 2, "a b c": 3, "a q r c": 4, "a b q r c": 5, "a q r s c": None, "b c": None}
 
 
+def test_word_codes_do_not_depend_on_the_place():
+    """Equal words have equal codes and others do not, also across the stretches a long text is read in."""
+    draw = random.Random(3)
+    known = ["Ab", "ab", "ba", "a" * 64, "a" * 65, "é", "x" * (language_model.STRETCH + 7), *[str(i) for i in range(3000)]]
+    for blanks in (" ", "\t\n ", " " * language_model.STRETCH):
+        chosen = [draw.choice(known) for _ in range(400 if len(blanks) > 3 else 20_000)]
+        codes = language_model.tokens(blanks + blanks.join(chosen)).tolist()
+        assert len(codes) == len(chosen) + 1 and codes[-1] == language_model.END
+        of = dict(zip((word.lower() for word in chosen), codes))
+        assert codes[:-1] == [of[word.lower()] for word in chosen] and len(set(of.values())) == len(of)
+    exact = language_model.tokens("b" * language_model.STRETCH).tolist()
+    assert exact == language_model.tokens(" " + "B" * language_model.STRETCH + " ").tolist()
+    assert language_model.tokens("").tolist() == language_model.tokens(" \n").tolist() == [language_model.END]
+
+
 def test_language_model_base_is_exact(docs, texts, empty):
     got = {r.doc_id: r for r in language_model.score_documents(docs, docs.where("doc_id % 4 > 0")).collect()}
     counts = {}
