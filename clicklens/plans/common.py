@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning
+from clicklens.sources.click_store import ad_table
 from clicklens.sources.tables import Inputs
 
 
@@ -39,10 +40,18 @@ def matched_log(inp: Inputs) -> DataFrame:
     return inp.user_clicks.where("listed").select(*cleaning.CLICK_CONTENT)
 
 
+def _attribute_text() -> list[Column]:
+    return [F.col(f"{c}_text" if c in cleaning.TEXT_ID_COLUMNS else c).alias(c) for c in cleaning.AD_ATTRIBUTES]
+
+
 def matched_with_text(inp: Inputs) -> DataFrame:
     """Matched rows with the catalog's raw attribute text (release ignored)."""
-    text = [F.col(f"{c}_text" if c in cleaning.TEXT_ID_COLUMNS else c).alias(c) for c in cleaning.AD_ATTRIBUTES]
-    return inp.user_clicks.where("listed").select(*cleaning.CLICK_CONTENT, *text)
+    return inp.user_clicks.where("listed").select(*cleaning.CLICK_CONTENT, *_attribute_text())
+
+
+def catalog_with_text(inp: Inputs) -> DataFrame:
+    """One row per listed creative with its raw attribute text (release ignored)."""
+    return ad_table(inp.catalog).select("creative_id", *_attribute_text())
 
 
 def is_test_users(inp: Inputs) -> DataFrame:
