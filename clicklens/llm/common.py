@@ -14,6 +14,7 @@ from clicklens.sources.store import table_location
 
 SLICE_ROWS = 256
 LONGEST_MEMO_KEY = 64
+BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +37,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A stored table of few narrow columns, sent to every executor while its size allows.
+
+    Texts that join it then stay where they are.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The bytes of a vocabulary file in ``folder`` (default: $TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:

@@ -64,10 +64,11 @@ def paired_blocks(rows: DataFrame, group: list[str], row: str, most: int, size:
     blocks = F.ceil(F.count("*") / most)
     if size:
         blocks = F.greatest(blocks, F.least(F.count("*"), F.ceil(F.sum(size) / most_size)))
-    counts = stored(rows.groupBy(*group).agg(blocks.alias("blocks")), "group-sizes")
+    counts = stored(rows.groupBy(*group).agg(blocks.alias("blocks")).where("blocks > 1"), "group-sizes")
+    # Groups of one block, nearly all, need no lookup, so the rows do not move for it.
     counts = F.broadcast(counts) if counts.count() <= BROADCAST_GROUPS else counts
     return (
-        rows.join(counts, group)
+        rows.dropna(subset=group).join(counts, group, "left").fillna(1, ["blocks"])
         .withColumn("block", F.pmod(F.xxhash64(row), F.col("blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
         .withColumn("low", F.least("block", "_other"))

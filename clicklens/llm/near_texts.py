@@ -3,7 +3,8 @@
 1. Every text becomes its set of hashed shingles. Equal sets collapse into one.
 2. Two sets that reach the threshold share one of their smallest shingles: of n
    shingles, the n - ceil(t * n) + 1 smallest. Sets meet in groups by such shingles;
-   shingles that only one set has are dropped.
+   shingles that only one set has are dropped, and of shingles that the same sets
+   share, one stays.
 3. Hashing shingles into cells turns a set into a point of cell counts; larger sets
    get more cells, in steps of two, so that counts stay small and telling. Two sets overlap at most by the sum of the smaller count of each cell. An
    R-tree over the points applies this bound to whole boxes, then to pairs. Sharing
@@ -30,13 +31,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm.common import Memo, read_table, slices, stored, text_column
+from clicklens.llm.common import Memo, read_table, sent_if_small, slices, stored, text_column
 from clicklens.llm.linking import components, group_starts, local_roots, paired_blocks, whole_groups
 
 WORDS = 4
 PERCENT = 85
 FEWEST_CELLS = 64
-PER_CELL = 16
+PER_CELL = 4
 BLOCK = 512
 BLOCK_SHINGLES = 1 << 18
 LEAF = 16
@@ -140,12 +141,22 @@ class CountTree:
         return (100 + percent) * overlap >= percent * (low[left] + low[right])
 
 
+def telling_shingles(met: DataFrame) -> DataFrame:
+    """(shingle, doc_id) without the shingles that bring together the same sets as another one.
+
+    Near copies share most of their shingles, but need to meet only once.
+    """
+    members = F.struct(F.count("*"), F.min("doc_id"), F.max("doc_id"), F.bit_xor(F.xxhash64("doc_id")))
+    groups = met.groupBy("shingle").agg(members.alias("members"))
+    return met.join(groups.groupBy("members").agg(F.min("shingle").alias("shingle")), "shingle", "left_semi")
+
+
 def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that join all sets which may link into the same cluster."""
     spread = sets.select(F.explode("smallest").alias("shingle"), "doc_id")
     shared = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     points = sets.select("doc_id", "n_shingles", F.inline("views"))
-    met = stored(spread.join(shared, "shingle"), "shared-shingles").join(points, "doc_id")
+    met = stored(telling_shingles(stored(spread.join(shared, "shingle"), "shared-shingles")), "meetings").join(points, "doc_id")
     keys = ["cells", "shingle", "low", "high"]
 
     def search(batches):
@@ -202,8 +213,8 @@ def exact_edges(clusters: DataFrame, docs: DataFrame, words: int, percent: int)
     Clusters are dealt into blocks before the texts join them, so that texts move no further than needed.
     """
     keys = ["component", "low", "high"]
-    # Stored, so that Spark knows its size and need not move all texts to join a small table.
-    dealt = stored(paired_blocks(clusters, ["component"], "node", BLOCK, "n_shingles", BLOCK_SHINGLES).select("node", *keys), "dealt-clusters")
+    dealt = paired_blocks(clusters, ["component"], "node", BLOCK, "n_shingles", BLOCK_SHINGLES).select("node", *keys)
+    dealt = sent_if_small(stored(dealt, "dealt-clusters"))
 
     def compare(batches):
         for rows in whole_groups(slices(batches, 64), keys):
@@ -232,8 +243,8 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     filled = described.where("n_shingles > 0 and doc_id is not null")
     firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = stored(filled.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first").distinct(), "copies")
-    single = copies.where("doc_id = first").select("doc_id").distinct()
-    sets = filled.join(single, "doc_id", "left_semi")
+    repeats = copies.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("first")).alias("own")).where("not own")
+    sets = filled.join(sent_if_small(stored(repeats.select("doc_id"), "repeats")), "doc_id", "left_anti")
     clusters = components(candidate_edges(sets, percent)).join(
         sets.select(F.col("doc_id").alias("node"), "n_shingles").dropDuplicates(["node"]), "node")
     links = exact_edges(clusters, docs, words, percent)
@@ -249,9 +260,13 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Rows without words or without an id stay; of repeated ids one row stays.
     """
-    dropped = near_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null")).select(*docs.columns)
+    ids = near_groups(docs, words, percent).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("component"), F.count("*").alias("n"))
+    # Most ids come once and stay; only the others are looked up, so that few texts move.
+    others = ids.where("n > 1 or doc_id <> component").select("doc_id", (F.col("doc_id") == F.col("component")).alias("_stays"))
+    known = docs.join(sent_if_small(stored(others, "repeated-or-copies")), "doc_id", "left")
+    repeated = known.where("_stays").dropDuplicates(["doc_id"])
+    return known.where("_stays is null").union(repeated).select(*docs.columns)
 
 
 def near_texts(spark: SparkSession, data_dir: str) -> DataFrame:

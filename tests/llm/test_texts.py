@@ -127,6 +127,26 @@ def test_near_texts_equal_brute_force(docs, texts, empty):
     assert near_texts.near_groups(empty).count() == 0
 
 
+def test_texts_with_half_their_words_in_common_form_no_cluster(spark):
+    common = " ".join(f"common{i}" for i in range(600))
+    rows = [(i, common + "".join(f" own{i}-{j}" for j in range(500))) for i in range(12)]
+    sets = near_texts.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80)
+    assert near_texts.candidate_edges(sets, 80).count() == 0
+
+
+def test_near_copies_meet_once(spark):
+    met = spark.createDataFrame([(s, d) for s in range(9) for d in ((1, 2) if s < 5 else (1, 2, 3))], "shingle long, doc_id long")
+    kept = near_texts.telling_shingles(met).collect()
+    assert sorted(map(tuple, kept)) == [(0, 1), (0, 2), (5, 1), (5, 2), (5, 3)]
+
+
+def test_one_text_of_each_group_and_of_each_id_stays(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, text), (2, text), (3, "another text"), (3, "another text"), (4, None), (None, text), (None, None)]
+    kept = near_texts.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, text), (1, text), (3, "another text"), (4, "")]
+
+
 def test_license_places(docs, texts, empty):
     got = {r.doc_id: r for r in licenses.license_summary(docs).collect()}
     notice = got[texts.index("All Rights Reserved. GNU General Public License, version 3")]
