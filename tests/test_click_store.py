@@ -49,3 +49,8 @@ def test_user_jobs_move_no_clicks(spark, sf0001):
 def test_empty_log(spark, inputs):
     name = new_location(spark, "store-test").split("/clicklens/")[1]
     assert click_store.add_clicks(spark, name, inputs.clicks.limit(0), inputs.catalog).count() == 0
+
+
+def test_buckets_stay_small_as_the_log_grows():
+    for rows in (0, 1_000_000, 40_000_000, 250_000_000):
+        assert rows / click_store.buckets_needed(rows) <= 250_000
