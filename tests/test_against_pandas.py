@@ -95,7 +95,7 @@ def test_cooccurrence_embedding_beats_a_constant(spark, sf0001):
 def test_new_users_join_stored_folds(spark, sf001, tmp_path):
     """Users labelled later are dealt on; nobody moves and every class stays balanced."""
     data = f"{tmp_path}/data"
-    shutil.copytree(sf001, data)
+    shutil.copytree(sf001, data, copy_function=shutil.copyfile)
     everyone = Inputs(spark, sf001).labels
     everyone.where(F.col("user_id") % 3 != 0).coalesce(1).write.parquet(f"{tmp_path}/some")
     shutil.copy(next((tmp_path / "some").glob("*.parquet")), f"{data}/user_labels.parquet")

@@ -19,7 +19,7 @@ def test_later_jobs_leave_earlier_results_readable(spark, sf0001):
 
 def test_changed_labels_cause_a_refit(spark, sf0001, tmp_path):
     data = f"{tmp_path}/data"
-    shutil.copytree(sf0001, data)
+    shutil.copytree(sf0001, data, copy_function=shutil.copyfile)
     before = input_state(Inputs(spark, data).labels)
     assert input_state(Inputs(spark, data).labels) == before
     old = training.score_unlabelled_users(spark, data).where("target = 'gender'").toPandas()
