@@ -48,3 +48,14 @@ def test_low_variance_features_match_sql_at_scale(spark, sf001):
     from clicklens.plans import profiling
 
     assert_same_rows(profiling.low_variance_features(spark, sf001), profiling.LOW_VARIANCE_FEATURES_SQL, sf001)
+
+
+def test_no_item_is_distinctive(spark):
+    """Where every age band prefers the same items, no item is flagged and no row returned."""
+    from clicklens.operators import features as operators
+
+    rows = spark.createDataFrame([(age, age, 7, 3) for age in range(1, 11)], "user_id long, age int, advertiser_id long, industry long")
+    items = features.distinctive_item_lists(rows)
+    assert items == {"advertiser_id": [], "industry": []}
+    flags = operators.item_flags(rows, items)
+    assert flags.columns == ["user_id", "column_name", "item", "flag"] and flags.count() == 0
