@@ -54,3 +54,12 @@ def test_empty_log(spark, inputs):
 def test_buckets_stay_small_as_the_log_grows():
     for rows in (0, 1_000_000, 40_000_000, 250_000_000):
         assert rows / click_store.buckets_needed(rows) <= 250_000
+
+
+def test_repeats_are_dropped_inside_the_buckets(spark, inputs):
+    """Clicks need no grouping before they reach their bucket: the store itself keeps each content once."""
+    name = new_location(spark, "store-test").split("/clicklens/")[1]
+    clicks = inputs.clicks.where("user_id % 10 = 1")
+    stored = click_store.write_clicks(spark, name, clicks.union(clicks), inputs.catalog)
+    content = stored.select("time", "user_id", "creative_id", "click_times")
+    assert contents(content) == contents(clicks.select(*content.columns).distinct())
