@@ -27,7 +27,8 @@ def token_sequence_corpus(spark: SparkSession, data_dir: str, n: int = 80) -> Da
     inp = common.inputs(spark, data_dir)
     rows = _token_rows(inp)
     vocab = store(spark, seq.build_vocabulary(seq.tokens_long(rows)), f"token_vocabulary/{dataset_tag(data_dir)}")
-    encoded = seq.encode_sequences(rows, vocab, seq.TOKEN_FIELDS, n)
+    ads = seq.token_columns(common.catalog_with_text(inp), ["creative_id", *AD_ATTRIBUTES])
+    encoded = seq.encode_sequences(rows, ads, vocab, seq.TOKEN_FIELDS, n)
     return store(spark, encoded, f"token_sequences/{dataset_tag(data_dir)}")
 
 
