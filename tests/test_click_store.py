@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.functions import joins
 from clicklens.plans import common, features, sequences
 from clicklens.sources import click_store
 from clicklens.sources.store import new_location, published
@@ -63,3 +64,13 @@ def test_repeats_are_dropped_inside_the_buckets(spark, inputs):
     stored = click_store.write_clicks(spark, name, clicks.union(clicks), inputs.catalog)
     content = stored.select("time", "user_id", "creative_id", "click_times")
     assert contents(content) == contents(clicks.select(*content.columns).distinct())
+
+
+def test_clicks_meet_a_large_catalog_unsorted(spark, inputs, monkeypatch):
+    """A task's memory must not grow with the clicks it joins to their ads."""
+    few = contents(click_store.with_ads(inputs.clicks, inputs.catalog))
+    monkeypatch.setattr(joins, "ROWS_FOR_EVERY_TASK", 0)
+    many = click_store.with_ads(inputs.clicks, inputs.catalog)
+    assert contents(many) == few
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [creative_id" in plan
