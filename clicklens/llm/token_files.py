@@ -146,7 +146,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn([w for w in set().union(*split) - self.words.keys() if len(w) <= LONGEST_MEMO_KEY])
+        # Looked up one by one: a difference from the memo's keys would go through the whole memo.
+        self.learn([w for w in set().union(*split) if w not in self.words and len(w) <= LONGEST_MEMO_KEY])
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
